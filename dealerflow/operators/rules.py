@@ -50,12 +50,12 @@ def apply_rules(
     hits = {_hit(i): F.coalesce(F.expr(r.predicate), F.lit(False)) for i, r in enumerate(rules)}
     staged = df.withColumns(hits)
 
-    ids = F.array_sort(
+    ids = F.array_sort(F.array_distinct(
         F.filter(
             F.array(*[F.when(F.col(_hit(i)), F.lit(r.rule_id)) for i, r in enumerate(rules)]),
             lambda x: x.isNotNull(),
         )
-    )
+    ))
     rejecting = [F.col(_hit(i)) for i, r in enumerate(rules) if r.action == REJECT]
     any_reject = F.lit(False)
     for h in rejecting:
@@ -66,7 +66,7 @@ def apply_rules(
     }
     if inference:
         new_cols[inference] = F.concat_ws(
-            " ", *[F.when(F.col(_hit(i)), F.lit(r.message)) for i, r in enumerate(rules)]
+            " ", *[F.when(F.col(_hit(i)), F.lit(r.message)) for i, r in enumerate(rules) if r.message]
         )
 
     assigned: dict[str, object] = {}

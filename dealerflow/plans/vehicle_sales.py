@@ -391,9 +391,18 @@ def salesperson_deal_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def sales_rule_flags(status: DataFrame) -> DataFrame:
-    return status.select(*STATUS_COLUMNS)
+def sales_transactions_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """New sales transactions merged into the stored sales target: each re-sent deal keeps only its newest rows."""
+    from dealerflow.plans.invoice import upsert_lines
 
-
-def arrival_struct():
-    return arrival()
+    t = Tables(spark, root)
+    status = sales_status(t)
+    deals = accepted_latest_deals(status).select(*DEAL_KEY, "PURCHASE_ORDER_DATE")
+    incoming = build_sales_transactions(status).select(*DEAL_KEY, "EMP_ID", "EMP_TYPE", "EMP_NAME").join(
+        deals, DEAL_KEY, "left"
+    )
+    merged = upsert_lines(t.sales_history, incoming, DEAL_KEY)
+    return merged.select(
+        *DEAL_KEY, "PURCHASE_ORDER_DATE", "EMP_ID", "EMP_TYPE", "EMP_NAME", "CREATED_BY", "CREATED_DATE",
+        "UPDATED_BY", "UPDATED_DATE", "DELETED_DATE",
+    )
