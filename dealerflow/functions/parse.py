@@ -48,7 +48,7 @@ def timestamp_to_utc_date(ts: str | Column) -> Column:
 
 def year_month(d: Column) -> Column:
     """``yyyyMM`` text of a date."""
-    return F.format_string("%04d%02d", F.year(d), F.month(d))
+    return F.when(d.isNotNull(), F.format_string("%04d%02d", F.year(d), F.month(d)))
 
 
 def parse_decimal(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
