@@ -21,7 +21,7 @@ from dealerflow.functions.parse import (
     year_month,
 )
 from dealerflow.functions.text import clean, remove_chars
-from dealerflow.operators.lookup import dealer_names, dealer_rows, lookup, part_numbers
+from dealerflow.operators.lookup import checked_broadcast, dealer_names, dealer_rows, lookup, part_numbers
 from dealerflow.operators.order import first_k_per_group, latest_per_key, mark_copies, pick_per_key
 from dealerflow.operators.rules import CUT, NOTE, SET, Rule, apply_rules
 from dealerflow.plans.common import RUN_TIME_MS, RUN_USER, cleaned_feed, current_versions
@@ -242,10 +242,10 @@ def catalog_match(lines: DataFrame, part_master: DataFrame) -> DataFrame:
     c1 = remove_chars(F.col("ITM_PART_NUMBER"))
     c2 = F.regexp_replace(F.regexp_replace(c1, r"^(DT|PK)", ""), r"DSP$", "")
     cands = lines.withColumns({"__c1": c1, "__c2": c2, "__c3": F.col("ITM_PART_NUMBER_DMS")})
-    catalog = part_numbers(part_master)
+    catalog = checked_broadcast(part_numbers(part_master))
     for i in (1, 2, 3):
-        cands = lookup(
-            cands, catalog.select(F.col("PART_NUMBER").alias(f"__c{i}"), F.lit(i).alias(f"__m{i}")), f"__c{i}"
+        cands = cands.join(
+            catalog.select(F.col("PART_NUMBER").alias(f"__c{i}"), F.lit(i).alias(f"__m{i}")), f"__c{i}", "left"
         )
     step = F.coalesce(F.col("__m1"), F.col("__m2"), F.col("__m3"))
     part = F.when(step == 1, F.col("__c1")).when(step == 2, F.col("__c2")).when(step == 3, F.col("__c3"))
