@@ -5,12 +5,15 @@ from __future__ import annotations
 import decimal
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(v):
     if v is None or v is pd.NA:
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (decimal.Decimal, float)):
