@@ -23,8 +23,8 @@ from dealerflow.functions.parse import (
 from dealerflow.functions.text import clean, remove_chars
 from dealerflow.operators.lookup import checked_broadcast, dealer_names, dealer_rows, lookup, part_numbers
 from dealerflow.operators.order import first_k_per_group, latest_per_key, mark_copies, pick_per_key
-from dealerflow.operators.rules import CUT, NOTE, SET, Rule, apply_rules
-from dealerflow.plans.common import RUN_TIME_MS, RUN_USER, cleaned_feed, current_versions
+from dealerflow.operators.rules import CUT, SET, Rule, apply_rules
+from dealerflow.plans.common import RUN_TIME_MS, RUN_USER, cleaned_feed
 from dealerflow.sources.tables import ARRIVAL_ORDER, INVOICE_COLUMNS, Tables
 
 LINE_KEY = ["DLR_CODE", "INV_NUMBER", "INV_CLOSE_DATE", "ITM_PART_NUMBER", "TRANS_TYPE", "ITM_LINE_NUM"]

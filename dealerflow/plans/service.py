@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dealerflow.functions.parse import DMY, millis_to_date, parse_date_millis, parse_decimal, parse_double, year_month
 from dealerflow.functions.text import clean, field, split_items

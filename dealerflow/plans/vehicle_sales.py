@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from dealerflow.functions.parse import MDY, parse_date_millis, parse_signed_decimal, millis_to_date, year_month
 from dealerflow.functions.text import clean, field, split_items
 from dealerflow.operators.lookup import dealer_names, lookup
-from dealerflow.operators.order import arrival, latest_per_key, mark_copies, pick_per_key
-from dealerflow.operators.rules import NOTE, REJECT, Rule, apply_rules
+from dealerflow.operators.order import latest_per_key, mark_copies, pick_per_key
+from dealerflow.operators.rules import NOTE, Rule, apply_rules
 from dealerflow.plans.common import cleaned_feed, current_versions
 from dealerflow.sources.tables import VEHICLE_SALES_COLUMNS, Tables
 
