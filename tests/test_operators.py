@@ -100,3 +100,11 @@ def test_connected_components_connector_nodes_do_not_name_groups(spark):
     edges = spark.createDataFrame([("r1", "#p"), ("r2", "#p")], "src string, dst string")
     out = {r.node: r.component for r in connected_components(nodes, edges).collect()}
     assert out["r1"] == out["r2"] == "r1"
+
+
+def test_lookup_above_the_broadcast_bound_joins_by_shuffle_with_the_same_rows(spark):
+    master = spark.createDataFrame([("D1", "A"), ("D2", "B")], "DLR_CODE string, DLR_NAME string")
+    facts = spark.createDataFrame([("D1",), ("D3",), (None,)], "DLR_CODE string")
+    small = sorted(map(tuple, lookup(facts, master, "DLR_CODE").collect()), key=str)
+    large = lookup(facts, master, "DLR_CODE", max_rows=0)
+    assert sorted(map(tuple, large.collect()), key=str) == small
