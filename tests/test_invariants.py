@@ -73,8 +73,8 @@ ODD_QUERIES = [
 
 @pytest.mark.parametrize("query", ODD_QUERIES, ids=lambda f: f.__name__)
 def test_jobs_run_on_odd_rows(spark, query):
-    df = query(spark, data("odd"))
-    assert df.count() >= 0
+    # Runs the whole job on the odd tables; a failure raises.
+    query(spark, data("odd")).write.format("noop").mode("overwrite").save()
 
 
 def test_copies_get_one_original_each_on_odd_rows(spark):
