@@ -58,9 +58,7 @@ def test_results_do_not_depend_on_partitioning(spark):
         many = invoice.invoice_verdicts(spark, root).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", prev)
-    key = lambda r: (r.src_file, r.src_line, r.IsDuplicate)
     assert sorted(map(tuple, one), key=str) == sorted(map(tuple, many), key=str)
-    assert sorted(map(key, one)) == sorted(map(key, many))
 
 
 ODD_QUERIES = [
