@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dealerflow.functions.parse import DAY_MS, DMY, MDY, millis_to_date, parse_date, parse_date_millis, timestamp_to_utc_date, year_month
 from dealerflow.functions.text import clean
+from dealerflow.operators.checks import audit_rules
 from dealerflow.operators.order import pick_per_key
 from dealerflow.operators.rules import apply_rules
 from dealerflow.plans import invoice as inv
@@ -122,18 +123,7 @@ def target_diff(spark: SparkSession, root: str) -> DataFrame:
 def rule_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per sales rule: rows meeting the predicate against rows carrying its id."""
     status = vs.sales_status(Tables(spark, root))
-    rows = []
-    for r in vs.SALES_RULES:
-        pred = F.coalesce(F.expr(r.predicate), F.lit(False))
-        flagged = F.array_contains("rule_ids", r.rule_id)
-        rows.append(F.struct(
-            F.lit(r.rule_id).alias("rule_id"),
-            F.count_if(pred).alias("predicate_rows"),
-            F.count_if(flagged).alias("flagged_rows"),
-            F.count_if(pred != flagged).alias("mismatched_rows"),
-            F.count_if(flagged & (F.col("prc") == "REJECTED")).alias("rejected_rows"),
-        ))
-    return per_column(status, rows)
+    return audit_rules(status, vs.SALES_RULES).drop("rejects")
 
 
 def status_revalidation(spark: SparkSession, root: str) -> DataFrame:

@@ -75,3 +75,18 @@ def read_status(spark: SparkSession, root: str, run_id: str | None = None, fmt:
     return reader.option("basePath", root).load(f"{root.rstrip('/')}/run_id=*").withColumn(
         "run_id", F.col("run_id").cast("string")
     )
+
+
+def read_history(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The earlier target at ``path``, or an empty table of ``schema`` on a first load.
+
+    Only a missing path means "no history"; any other read failure is raised.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).format(AVRO if fmt == "avro" else fmt).load(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return spark.createDataFrame([], schema)
+        raise
