@@ -86,14 +86,19 @@ def run_daily_load(
     run_id: str,
     run_ms: int = RUN_TIME_MS,
     user: str = RUN_USER,
+    only: set[str] | None = None,
 ) -> DataFrame:
-    """Run (or resume) one load and return ``(output, rows)`` for every output of the run."""
+    """Run (or resume) one load and return ``(output, rows)`` for every finished output of the run.
+
+    ``only`` restricts the run to some outputs (their inputs must be finished or listed too);
+    a later call without it completes the rest.
+    """
     t = Tables(spark, data_root)
     run = LoadRun(spark, out, run_id)
     done = run.finished()
 
     def step(kind: str, name: str, build: Callable[[], DataFrame]) -> None:
-        if name not in done:
+        if name not in done and (only is None or name in only):
             done[name] = run.write(kind, name, build())
 
     # Status tables: every source row, with verdicts and audit stamps.
@@ -108,6 +113,8 @@ def run_daily_load(
     step("status", "parts_purchase_status",
          lambda: add_audit(stock.validate_purchases(t.parts_purchase_feed, t.dealer_master), user, run_ms))
 
+    if only is not None and not {"vehicle_sales_status", "invoice_verdicts", "service_ro_verdicts"} <= set(done):
+        return _finished(spark, done)
     sales = run.read("status", "vehicle_sales_status")
     invoices = run.read("status", "invoice_verdicts")
     orders = run.read("status", "service_ro_verdicts")
@@ -157,12 +164,18 @@ def run_daily_load(
     step("targets", "sales_transactions_upsert", sales_merge)
     step("targets", "repair_order_upsert", ro_merge)
 
-    order = [
-        "vehicle_sales_status", "invoice_verdicts", "service_ro_verdicts", "inventory_status", "parts_purchase_status",
-        "vehicle_features", "sales_transactions", "sales_employees", "invoice_fact", "invoice_customers", "ro_parts",
-        "ro_technicians", "vin_master", "invoice_fact_upsert", "sales_transactions_upsert", "repair_order_upsert",
-    ]
-    return spark.createDataFrame([(n, int(done[n])) for n in order], "output string, rows long")
+    return _finished(spark, done)
+
+
+OUTPUTS = [
+    "vehicle_sales_status", "invoice_verdicts", "service_ro_verdicts", "inventory_status", "parts_purchase_status",
+    "vehicle_features", "sales_transactions", "sales_employees", "invoice_fact", "invoice_customers", "ro_parts",
+    "ro_technicians", "vin_master", "invoice_fact_upsert", "sales_transactions_upsert", "repair_order_upsert",
+]
+
+
+def _finished(spark: SparkSession, done: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame([(n, int(done[n])) for n in OUTPUTS if n in done], "output string, rows long")
 
 
 def vs_upsert(base: DataFrame, incoming: DataFrame, user: str, run_ms: int) -> DataFrame:
