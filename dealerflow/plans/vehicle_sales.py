@@ -17,6 +17,7 @@ from dealerflow.functions.text import clean, field, split_items
 from dealerflow.operators.lookup import dealer_names, lookup
 from dealerflow.operators.order import latest_per_key, mark_copies, pick_per_key
 from dealerflow.operators.rules import NOTE, Rule, apply_rules
+from dealerflow.operators.sequence import consecutive_changes
 from dealerflow.plans.common import cleaned_feed, current_versions
 from dealerflow.sources.tables import VEHICLE_SALES_COLUMNS, Tables
 
@@ -339,21 +340,17 @@ def feed_date_epochs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resent_deal_changes(spark: SparkSession, root: str) -> DataFrame:
-    """For each re-sent deal, the columns that changed between consecutive distinct versions."""
-    from pyspark.sql import Window
+    """For each re-sent deal, the columns that changed between consecutive distinct versions.
 
+    Versions are numbered and compared by a range-partitioned scan, so a deal key
+    with very many versions (for example rows whose key parts are all null) is spread
+    over many tasks.
+    """
     feed = cleaned_feed(Tables(spark, root).vehicle_sales_feed, "vehicle_sales_feed")
-    distinct_versions = mark_copies(feed, VEHICLE_SALES_COLUMNS, flag="__dup").filter(F.col("__dup") == "N")
-    w = Window.partitionBy(*DEAL_KEY).orderBy(*_arrival_cols())
-    others = [c for c in VEHICLE_SALES_COLUMNS]
-    numbered = distinct_versions.withColumn("version", F.row_number().over(w).cast("int"))
-    lagged = numbered.withColumns({f"__prev_{c}": F.lag(c).over(w) for c in others})
-    changed = F.filter(
-        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"__prev_{c}")), F.lit(c)) for c in sorted(others)]),
-        lambda x: x.isNotNull(),
-    )
-    return lagged.filter(F.col("version") > 1).select(
-        *DEAL_KEY, "version", "src_file", "src_line", changed.alias("changed_columns")
+    versions = mark_copies(feed, VEHICLE_SALES_COLUMNS, flag="__dup").filter(F.col("__dup") == "N").drop("__dup")
+    numbered = consecutive_changes(versions, DEAL_KEY, _arrival_cols(), VEHICLE_SALES_COLUMNS)
+    return numbered.filter(F.col("version") > 1).select(
+        *DEAL_KEY, "version", "src_file", "src_line", "changed_columns"
     )
 
 

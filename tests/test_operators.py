@@ -108,3 +108,17 @@ def test_lookup_above_the_broadcast_bound_joins_by_shuffle_with_the_same_rows(sp
     small = sorted(map(tuple, lookup(facts, master, "DLR_CODE").collect()), key=str)
     large = lookup(facts, master, "DLR_CODE", max_rows=0)
     assert sorted(map(tuple, large.collect()), key=str) == small
+
+
+def test_consecutive_changes_spreads_a_hot_key_over_partitions(spark):
+    from dealerflow.operators.sequence import consecutive_changes
+
+    rows = [("hot", None, i, f"v{i // 2}") for i in range(3000)]
+    rows += [("k1", "a", 1, "x"), ("k1", "a", 2, "y"), (None, None, 1, "n"), (None, None, 2, "n")]
+    df = spark.createDataFrame(rows, "k1 string, k2 string, seq long, val string")
+    out = consecutive_changes(df, ["k1", "k2"], ["seq"], ["val"], partitions=8)
+    got = {(r.k1, r.seq): (r.version, r.changed_columns) for r in out.collect()}
+    for i in range(3000):
+        expected = None if i == 0 else (["val"] if i % 2 == 0 else [])
+        assert got[("hot", i)] == (i + 1, expected)
+    assert got[("k1", 2)] == (2, ["val"]) and got[(None, 2)] == (2, [])
