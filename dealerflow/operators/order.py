@@ -59,9 +59,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], count_as: str | None = No
     return pick_per_key(df, keys, [F.col(c) for c in ARRIVAL_ORDER], largest=True, count_as=count_as)
 
 
-def content_key(columns: Sequence[str]) -> Column:
-    """A 128-bit digest of the listed columns; equal values (nulls equal) give equal keys."""
-    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c) for c in columns]))))
+def content_key(columns: Sequence[str]) -> list[Column]:
+    """A 128-bit digest of the listed columns as two 64-bit hashes; equal values (nulls equal) give
+    equal keys.  Fixed-width, so grouping and joining on it stay cheap."""
+    cols = [F.col(c) for c in columns]
+    return [F.xxhash64(*cols).alias("__h1"), F.xxhash64(F.lit("\u0001"), *cols).alias("__h2")]
 
 
 def mark_copies(
@@ -80,19 +82,19 @@ def mark_copies(
     end; the first-arrival row of each group then yields one ``'N'`` and
     ``m - 1`` ``'Y'`` rows.  Every step is an aggregate or an equi-join on the
     content digest, so a huge group of copies is combined map-side instead of
-    landing in one task.
+    landing in one task, and the input is scanned once.
     """
     others = [c for c in df.columns if c not in order]
-    base = df.withColumn("__ck", content_key(content))
-    collapsed = base.groupBy("__ck", *order).agg(
+    base = df.select("*", *content_key(content))
+    collapsed = base.groupBy("__h1", "__h2", *order).agg(
         F.first(F.struct(*[F.col(c) for c in others])).alias(_ROW),
         F.count(F.lit(1)).alias("__m"),
     )
-    firsts = collapsed.groupBy("__ck").agg(
+    firsts = collapsed.groupBy("__h1", "__h2").agg(
         F.min(F.struct(*[F.col(c) for c in order])).alias("__first"),
         F.sum("__m").alias("__copies"),
     )
-    joined = collapsed.join(firsts, "__ck")
+    joined = collapsed.join(firsts, ["__h1", "__h2"])
     is_first = F.struct(*[F.col(c) for c in order]) == F.col("__first")
     expanded = joined.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__m").cast("int"))))
     out_cols = []
