@@ -67,10 +67,6 @@ def parse_double(c: str | Column) -> Column:
     return F.trim(col_of(c)).try_cast(T.DoubleType())
 
 
-def is_number_text(c: str | Column) -> Column:
-    return F.trim(col_of(c)).rlike(NUMBER_PATTERN)
-
-
 def lenient_double(c: str | Column) -> Column:
     """Empty or null means 0; plain decimal text parses; other text gives null."""
     t = F.trim(col_of(c))

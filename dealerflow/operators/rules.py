@@ -81,7 +81,3 @@ def apply_rules(
             )
     out = staged.withColumns({**assigned, **new_cols})
     return out.drop(*hits.keys())
-
-
-def rule_predicates(rules: Sequence[Rule]) -> dict[str, str]:
-    return {r.rule_id: r.predicate for r in rules}

@@ -8,6 +8,8 @@ Layout under the output root ``out``:
   read back from the written status, so validation is not recomputed;
 * ``targets/<upsert>/run_id=<run>/``: merged targets, always written to a new
   directory and never over the one being read;
+* ``export/<status>_csv/run_id=<run>/``: the sales and invoice status rows as comma-separated
+  text without a header, rule ids joined with ',';
 * ``manifest/run_id=<run>/output=<name>/``: one row per finished output with its
   row count.  An output is complete once its manifest row exists, so a restart
   skips finished outputs and redoes only the rest, and readers of a merged
@@ -27,6 +29,7 @@ from dealerflow.plans import service as svc
 from dealerflow.plans import stock
 from dealerflow.plans import vehicle_sales as vs
 from dealerflow.operators.order import latest_per_key
+from dealerflow.plans.audits import status_csv_rows
 from dealerflow.plans.common import RUN_TIME_MS, RUN_USER, add_audit
 from dealerflow.sources.tables import Tables
 
@@ -67,10 +70,15 @@ class LoadRun:
         r = earlier.agg(F.max("run_id").alias("r")).collect()[0].r
         return r
 
-    def write(self, kind: str, name: str, df: DataFrame) -> int:
+    def write(self, kind: str, name: str, df: DataFrame, fmt: str = "parquet") -> int:
+        """Write one output of the run (replacing only this run's folder) and record it as finished."""
         path = _path(self.out, kind, name, f"run_id={self.run_id}")
-        df.write.mode("overwrite").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        if fmt == "csv":
+            df.write.mode("overwrite").option("header", "false").csv(path)
+            rows = self.spark.read.csv(path).count()
+        else:
+            df.write.mode("overwrite").parquet(path)
+            rows = self.spark.read.parquet(path).count()
         record = self.spark.createDataFrame([(rows,)], "rows long")
         record.write.mode("overwrite").parquet(_path(self.out, "manifest", f"run_id={self.run_id}", f"output={name}"))
         return rows
@@ -99,7 +107,7 @@ def run_daily_load(
 
     def step(kind: str, name: str, build: Callable[[], DataFrame]) -> None:
         if name not in done and (only is None or name in only):
-            done[name] = run.write(kind, name, build())
+            done[name] = run.write(kind, name, build(), fmt="csv" if kind == "export" else "parquet")
 
     # Status tables: every source row, with verdicts and audit stamps.
     step("status", "vehicle_sales_status",
@@ -117,6 +125,8 @@ def run_daily_load(
         return _finished(spark, done)
     sales = run.read("status", "vehicle_sales_status")
     invoices = run.read("status", "invoice_verdicts")
+    step("export", "vehicle_sales_status_csv", lambda: export_text(status_csv_rows(sales)))
+    step("export", "invoice_verdicts_csv", lambda: export_text(invoices.select(*inv.VERDICT_COLUMNS)))
     orders = run.read("status", "service_ro_verdicts")
     accepted_orders = svc.with_ro_flags(orders.filter(F.col("prc") == "SUCCESS"))
 
@@ -182,10 +192,8 @@ def vs_upsert(base: DataFrame, incoming: DataFrame, user: str, run_ms: int) -> D
     return inv.upsert_lines(base, incoming, vs.DEAL_KEY, user, run_ms)
 
 
-def export_status_csv(status: DataFrame, path: str) -> DataFrame:
-    """Write sales status rows as comma-separated text without a header; returns the rows written."""
-    from dealerflow.plans.audits import status_csv_rows
-
-    rows = status_csv_rows(status)
-    rows.write.mode("overwrite").option("header", "false").csv(path)
-    return rows
+def export_text(status: DataFrame) -> DataFrame:
+    """Status rows ready for delimited text: array columns become comma-joined strings."""
+    return status.select(
+        *[F.array_join(c, ",").alias(c) if t.startswith("array") else F.col(c) for c, t in status.dtypes]
+    )

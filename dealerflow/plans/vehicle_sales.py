@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealerflow.functions.parse import MDY, parse_date_millis, parse_signed_decimal, millis_to_date, year_month
-from dealerflow.functions.text import clean, field, split_items
+from dealerflow.functions.text import clean, field, is_blank, split_items
 from dealerflow.operators.lookup import dealer_names, lookup
 from dealerflow.operators.order import latest_per_key, mark_copies, pick_per_key
 from dealerflow.operators.rules import NOTE, Rule, apply_rules
@@ -208,7 +208,7 @@ def employee_candidates(deals: DataFrame) -> DataFrame:
     return (
         deals.select("DLR_CODE", *_arrival_cols(), F.explode(cands).alias("__c"))
         .select("DLR_CODE", *_arrival_cols(), "__c.*")
-        .filter(F.length(F.trim("SDE_EMP_ID")) > 0)
+        .filter(~is_blank("SDE_EMP_ID"))
     )
 
 
