@@ -364,6 +364,23 @@ def rejection_reasons_by_dealer(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rule_hits_by_delivery_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, rule and delivery month (UTC ``yyyyMM`` of the delivery time): rows the rule flagged and
+    how many of them were rejected, to follow rule trends across deliveries."""
+    t = Tables(spark, root)
+    parts = []
+    for feed, status in (("vehicle_sales", vs.sales_status(t)), ("invoice", inv.invoice_verdict_table(t)),
+                         ("service", svc.verdict_table(t))):
+        parts.append(status.select(
+            F.lit(feed).alias("feed"), year_month(timestamp_to_utc_date("file_ts")).alias("delivery_month"),
+            "prc", F.explode("rule_ids").alias("rule_id"),
+        ))
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rows.groupBy("feed", "rule_id", "delivery_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("prc") == "REJECTED").alias("rejected")
+    )
+
+
 def dealer_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     rows = dealer_status_rows(Tables(spark, root))
     agg = rows.groupBy("feed", "dealer_code").agg(

@@ -508,6 +508,25 @@ def dealer_monthly_parts_revenue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def category_margin_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted invoice lines per part category and close month: lines, net price, net cost and margin.
+
+    Lines are resolved to catalog parts as in the invoice fact; unresolved parts and parts
+    without a category form the null category.
+    """
+    t = Tables(spark, root)
+    ok = invoice_verdict_table(t).filter(F.col("prc") == "SUCCESS").drop("DLR_NAME")
+    matched = lookup(catalog_match(ok, t.part_master), part_attributes(t.part_master, t.part_category), "PART_NUMBER")
+    monthly = matched.withColumns(calendar_columns("INV_CLOSE_DATE")).groupBy("PCAT_CODE", "YEARMONTH").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("ITM_NET_PRICE").cast("decimal(28,2)").alias("net_price"),
+        F.sum("ITM_NET_COST").cast("decimal(28,2)").alias("net_cost"),
+    )
+    margin = (F.col("net_price") - F.col("net_cost")).cast("decimal(28,2)")
+    share = F.when(F.col("net_price") != 0, margin.cast("double") / F.col("net_price").cast("double"))
+    return monthly.withColumns({"margin": margin, "margin_share": share})
+
+
 def rule_examples(spark: SparkSession, root: str) -> DataFrame:
     """The first five lines flagged by each invoice rule, in arrival order."""
     v = invoice_verdict_table(Tables(spark, root))

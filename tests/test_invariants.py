@@ -80,3 +80,20 @@ def test_copies_get_one_original_each_on_odd_rows(spark):
     groups = marks.groupBy("copies").agg(F.count_if(F.col("IsDuplicate") == "N").alias("n"), F.count("*").alias("rows"))
     for r in groups.collect():
         assert r.n * r.copies == r.rows
+
+
+def test_rule_hits_by_month_add_up_to_dealer_feedback(spark):
+    root = data("sf0.01")
+    by_month = audits.rule_hits_by_delivery_month(spark, root).groupBy("feed", "rule_id").agg(
+        F.sum("rows").alias("rows"), F.sum("rejected").alias("rejected"))
+    by_dealer = audits.rejection_reasons_by_dealer(spark, root).groupBy("feed", "rule_id").agg(
+        F.sum("rows").alias("rows"), F.sum("rejected").alias("rejected"))
+    assert by_month.exceptAll(by_dealer).count() == 0 and by_dealer.exceptAll(by_month).count() == 0
+
+
+def test_category_margins_add_up_to_accepted_lines(spark):
+    root = data("sf0.01")
+    margins = invoice.category_margin_by_month(spark, root).agg(
+        F.sum("lines").alias("lines"), F.sum("net_price").alias("net_price")).first()
+    fact = invoice.invoice_fact(spark, root).agg(F.count("*").alias("lines"), F.sum("ITM_NET_PRICE").alias("net_price")).first()
+    assert margins.lines == fact.lines and margins.net_price == fact.net_price
