@@ -85,7 +85,10 @@ def mark_copies(
     landing in one task, and the input is scanned once.
     """
     others = [c for c in df.columns if c not in order]
-    base = df.select("*", *content_key(content))
+    # Nearly every (content, arrival) group holds one row, so combining before the shuffle
+    # would only sort the input; hash-partitioning on the group key first runs the whole
+    # aggregate after the shuffle, in parallel, with no more shuffles than before.
+    base = df.select("*", *content_key(content)).repartition("__h1", "__h2", *order)
     collapsed = base.groupBy("__h1", "__h2", *order).agg(
         F.first(F.struct(*[F.col(c) for c in others])).alias(_ROW),
         F.count(F.lit(1)).alias("__m"),
