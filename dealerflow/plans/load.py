@@ -5,7 +5,8 @@ Layout under the output root ``out``:
 * ``status/<feed>/run_id=<run>/``: every status row of the run (rerunning a run
   replaces only that run's directory; earlier runs stay as they are);
 * ``targets/<target>/run_id=<run>/``: targets built from the run's SUCCESS rows,
-  read back from the written status, so validation is not recomputed;
+  read back from the written status, so validation is not recomputed (the inventory and
+  parts-purchase targets are those SUCCESS rows themselves);
 * ``targets/<upsert>/run_id=<run>/``: merged targets, always written to a new
   directory and never over the one being read;
 * ``export/<status>_csv/run_id=<run>/``: the sales and invoice status rows as comma-separated
@@ -14,6 +15,9 @@ Layout under the output root ``out``:
   row count.  An output is complete once its manifest row exists, so a restart
   skips finished outputs and redoes only the rest, and readers of a merged
   target pick the newest run whose manifest lists it.
+
+``revalidate_sales_status`` re-checks a stored sales run after a patch and writes the result
+as a new run, leaving the stored run unchanged.
 """
 
 from __future__ import annotations
@@ -142,6 +146,8 @@ def run_daily_load(
     step("targets", "ro_technicians", lambda: add_audit(svc.build_ro_technicians(accepted_orders), user, run_ms))
     step("targets", "vin_master",
          lambda: add_audit(svc.build_vin_master(orders.filter(F.col("prc") == "SUCCESS")), user, run_ms))
+    step("targets", "inventory", lambda: accepted(run.read("status", "inventory_status")))
+    step("targets", "parts_purchases", lambda: accepted(run.read("status", "parts_purchase_status")))
 
     # Merged targets: read the newest finished version (or the stored target), write a new one.
     def earlier(name: str, stored: DataFrame) -> DataFrame:
@@ -188,6 +194,26 @@ def _finished(spark: SparkSession, done: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(n, int(done[n])) for n in OUTPUTS if n in done], "output string, rows long")
 
 
+def accepted(status: DataFrame) -> DataFrame:
+    """SUCCESS rows of a status table, without the verdict columns."""
+    return status.filter(F.col("prc") == "SUCCESS").drop("prc", "rule_ids", "inference")
+
+
+def revalidate_sales_status(spark: SparkSession, out: str, run_id: str, new_run_id: str) -> DataFrame:
+    """Re-run the sales rules on a stored run after clearing the previous purchase order date of the
+    rows that RV01 rejected; the patched status is written as ``new_run_id`` and the stored run is left
+    as it is.  Returns the new run's rows."""
+    stored = LoadRun(spark, out, run_id).read("status", "vehicle_sales_status")
+    patch = F.array_contains("rule_ids", "RV01")
+    patched = stored.withColumn(
+        "PREV_PURCHASE_ORDER_DATE", F.when(patch, F.lit(None).cast("long")).otherwise(F.col("PREV_PURCHASE_ORDER_DATE"))
+    ).drop("prc", "rule_ids", "inference")
+    rechecked = vs.apply_rules(patched, vs.SALES_RULES)
+    new_run = LoadRun(spark, out, new_run_id)
+    new_run.write("status", "vehicle_sales_status", rechecked)
+    return new_run.read("status", "vehicle_sales_status")
+
+
 def vs_upsert(base: DataFrame, incoming: DataFrame, user: str, run_ms: int) -> DataFrame:
     return inv.upsert_lines(base, incoming, vs.DEAL_KEY, user, run_ms)
 
