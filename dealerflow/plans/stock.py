@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerflow.functions.parse import DAY_MS, DMY, parse_date_millis, parse_decimal, parse_double
-from dealerflow.functions.text import clean, remove_chars
+from dealerflow.functions.text import remove_chars
 from dealerflow.operators.lookup import dealer_rows, lookup, part_numbers
 from dealerflow.operators.order import pick_per_key
 from dealerflow.operators.rules import NOTE, SET, Rule, apply_rules
