@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from dealerflow.functions.text import clean
 from dealerflow.operators.order import pick_per_key
 
-# A reduced master above this many rows is joined by shuffle instead of broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
+# A reduced master above this many rows is joined by shuffle instead of broadcast.  Masters are
+# narrow after reduction (a key and a few attributes), so this keeps a broadcast to tens of MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows, else ``dim`` unchanged."""
-    n = dim.count()
+    """``broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows, else ``dim`` unchanged.
+
+    The check reads at most ``max_rows + 1`` rows, so proving a large master too big stops early.
+    """
+    n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
 
 
