@@ -149,3 +149,23 @@ def test_customer_clusters_match_union_find(spark):
             by_contact[r.contact].append(r.record_id)
     edges = [(ids[0], other) for ids in by_contact.values() for other in ids[1:]]
     assert got == _union_find_groups(records, edges)
+
+
+def test_demand_forecast_beats_naive_forecasts_per_dealer_on_held_out_months(spark):
+    root = data(ROOT)
+    demand = analytics.monthly_part_demand(Tables(spark, root)).toPandas()
+    errors = {"forecast": 0.0, "zero": 0.0, "last_month": 0.0}
+    for month in range(2024 * 12, 2024 * 12 + 6):  # January to June 2024, each forecast from earlier months only
+        year, mon = divmod(month, 12)
+        as_of = int(pd.Timestamp(year=year, month=mon + 1, day=1, tz="UTC").timestamp() * 1000)
+        fc = analytics.part_demand_forecast(spark, root, as_of_ms=as_of).toPandas()
+        assert set(fc["forecast_month"]) <= {f"{year:04d}{mon + 1:02d}"}
+        actual = demand[demand["month"] == month].groupby("DLR_CODE")["qty"].sum()
+        predicted = fc.groupby("DLR_CODE")["forecast_qty"].sum()
+        last = demand[demand["month"] == month - 1].groupby("DLR_CODE")["qty"].sum()
+        dealers = actual.index.union(predicted.index).union(last.index)
+        a = actual.reindex(dealers).fillna(0.0)
+        errors["forecast"] += float(((predicted.reindex(dealers).fillna(0.0) - a) ** 2).sum())
+        errors["zero"] += float((a ** 2).sum())
+        errors["last_month"] += float(((last.reindex(dealers).fillna(0.0) - a) ** 2).sum())
+    assert errors["forecast"] < errors["zero"] and errors["forecast"] < errors["last_month"], errors
