@@ -169,3 +169,30 @@ def test_demand_forecast_beats_naive_forecasts_per_dealer_on_held_out_months(spa
         errors["zero"] += float((a ** 2).sum())
         errors["last_month"] += float(((last.reindex(dealers).fillna(0.0) - a) ** 2).sum())
     assert errors["forecast"] < errors["zero"] and errors["forecast"] < errors["last_month"], errors
+
+
+def test_anomaly_scores_flag_an_order_priced_far_above_its_operations(spark):
+    import tempfile
+
+    from dealerflow.sources.tables import FEED_COLUMNS, SCHEMAS, table_path
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up repair orders for the test: twenty routine oil services and one priced ten times higher.
+    prices = [100.0 + (i % 5) * 2 for i in range(20)] + [1000.0]
+    rows = []
+    for i, price in enumerate(prices):
+        values = {c: None for c in FEED_COLUMNS["repair_order_feed"]}
+        values.update({
+            "DEALER_CODE": "D1", "RO_NUMBER": f"R{i:03d}", "RO_OPEN_DATE": "01-MAR-2024", "RO_CLOSE_DATE": "02-MAR-2024",
+            "TOTAL_REPAIR_ORDER_PRICE": f"{price:.2f}", "TOTAL_REPAIR_ORDER_COST": "10.00",
+            "VEH_VIN": f"VIN{i:014d}", "VEH_MAKE": "VOLKSWAGEN",
+            "OPERATIONS_CLOB": f"OIL1~OIL CHANGE~C~MAINTENANCE~{price * 0.6:.2f}~{price * 0.4:.2f}~1~1~1",
+        })
+        rows.append(tuple(values[c] for c in FEED_COLUMNS["repair_order_feed"]) + ("f.dat", i + 1, pd.Timestamp("2024-03-03").to_pydatetime()))
+    spark.createDataFrame(rows, SCHEMAS["repair_order_feed"]).write.parquet(table_path(folder, "repair_order_feed"))
+    spark.createDataFrame([("D1", "Dealer One") + (None,) * 8], SCHEMAS["dealer_master"]).write.parquet(
+        table_path(folder, "dealer_master"))
+    spark.createDataFrame([], SCHEMAS["ro_history"]).write.parquet(table_path(folder, "ro_history"))
+    scores = analytics.repair_price_anomaly_scores(spark, folder).toPandas()
+    assert len(scores) == len(prices)
+    assert set(scores[scores["flagged"]]["RO_NUMBER"]) == {"R020"}
