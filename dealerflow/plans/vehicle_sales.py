@@ -131,12 +131,12 @@ def _trade_struct(item) -> F.Column:
 
 
 def build_sales_transactions(status: DataFrame) -> DataFrame:
-    """Latest accepted deal version × distinct trade-ins × salespeople and managers, distinct rows."""
+    """Latest accepted deal version × distinct trade-ins × distinct salespeople and managers."""
     deals = accepted_latest_deals(status)
     null_trade = F.struct(*[F.lit(None).cast("string").alias(n) for n in TRADE_FIELDS])
     trades = F.when(
         F.col("TRADE_VEHICLES").isNull(), F.array(null_trade)
-    ).otherwise(F.transform(F.array_distinct(split_items("TRADE_VEHICLES", "|")), _trade_struct))
+    ).otherwise(F.array_distinct(F.transform(split_items("TRADE_VEHICLES", "|"), _trade_struct)))
 
     emp = T.StructType([T.StructField(n, T.StringType()) for n in ("EMP_ID", "EMP_TYPE", "EMP_NAME")])
 
@@ -160,18 +160,20 @@ def build_sales_transactions(status: DataFrame) -> DataFrame:
             F.array(F.struct(F.col(id_col).alias("EMP_ID"), F.lit(kind).alias("EMP_TYPE"), F.col(name_col).alias("EMP_NAME"))),
         ).otherwise(F.array().cast(T.ArrayType(emp)))
 
-    employees = F.concat(
+    employees = F.array_distinct(F.concat(
         people.cast(T.ArrayType(emp)),
         manager("SALES_MGR_ID", "SALES_MGR_FULL_NAME", "M"),
         manager("FI_MGR_ID", "FI_MGR_FULL_NAME", "F"),
-    )
+    ))
     exploded = (
         deals.select(*DEAL_KEY, trades.alias("__t"), employees.alias("__e"))
         .select(*DEAL_KEY, F.explode("__t").alias("__t"), "__e")
         .select(*DEAL_KEY, "__t.*", F.explode("__e").alias("__e"))
         .select(*DEAL_KEY, *TRADE_FIELDS, "__e.*")
     )
-    return exploded.select(*TRANSACTION_COLUMNS).distinct()
+    # Trade-ins and employees are distinct within each deal and each deal key occurs once, so the
+    # exploded rows are already distinct: no shuffle is needed to de-duplicate them.
+    return exploded.select(*TRANSACTION_COLUMNS)
 
 
 def employee_candidates(deals: DataFrame) -> DataFrame:
