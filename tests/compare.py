@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 
@@ -12,6 +13,10 @@ import pandas as pd
 def _norm(v):
     if v is None or v is pd.NA:
         return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.tzinfo is None and v.time() == datetime.time(0):
+        return v.date()
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, float) and math.isnan(v):
