@@ -97,3 +97,17 @@ def test_category_margins_add_up_to_accepted_lines(spark):
         F.sum("lines").alias("lines"), F.sum("net_price").alias("net_price")).first()
     fact = invoice.invoice_fact(spark, root).agg(F.count("*").alias("lines"), F.sum("ITM_NET_PRICE").alias("net_price")).first()
     assert margins.lines == fact.lines and margins.net_price == fact.net_price
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    root = data("sf0.001")
+    prev = spark.conf.get("spark.sql.session.timeZone")
+    queries = [invoice.invoice_calendar_columns, audits.late_row_report, service.service_ro_verdicts]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        far = [sorted(map(str, q(spark, root).collect())) for q in queries]
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [sorted(map(str, q(spark, root).collect())) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", prev)
+    assert far == utc
