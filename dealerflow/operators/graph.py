@@ -1,67 +1,72 @@
 """Connected components over an edge table, with DataFrame joins and aggregates.
 
-Labels start as each node's own id (or null for nodes that must not name a
-component) and repeatedly take the smallest label among neighbours, followed by
-a pointer-jumping step (a node adopts its label's label), which roughly halves
-the remaining distance each round.  Each round is one join and one aggregate;
-the loop ends when no label changes.  When the session has a checkpoint
-directory the labels are checkpointed every round, which cuts lineage and lets a
-long run survive lost executors.
+Every round re-hangs edges twice.  First each node gives its larger neighbours the
+smallest node it knows; then it gives that node to its smaller neighbours.  Both steps
+keep components intact, and the paths shorten until every node hangs directly below the
+smallest node of its component, which takes a number of rounds that grows with the
+logarithm of the longest path.  The loop ends only when a round changes nothing.
+
+The smallest neighbours are written to the shared checkpoint folder before they are
+joined back: both sides of that join are then plain exchanges, and Spark can split the
+partition of a node that a large part of all edges touch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from dealerflow.checkpoint import cut
+
+
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """``edges`` (``u``, ``v``) with ``m``, the smallest of ``u`` and its neighbours ``v``."""
+    smallest = cut(edges.groupBy("u").agg(F.min("v").alias("m")))
+    return edges.join(smallest, "u").select("u", "v", F.least("u", "m").alias("m"))
+
 
+def _edge(a: Column, b: Column) -> Column:
+    return F.struct(a.alias("u"), b.alias("v"))
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``), if any."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir()
-    return None
 
+def _spread(edges: DataFrame) -> DataFrame:
+    """One round over edges that run from the larger node ``u`` to the smaller ``v``."""
+    both = edges.select(F.explode(F.array(_edge(F.col("u"), F.col("v")), _edge(F.col("v"), F.col("u")))).alias("e")).select("e.*")
+    larger = _with_smallest(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    smaller = _with_smallest(cut(larger)).select(
+        F.explode(F.array(_edge(F.col("u"), F.col("m")), _edge(F.col("v"), F.col("m")))).alias("e")
+    )
+    return cut(smaller.select("e.*").filter("u > v").distinct())
 
-def _cut(df: DataFrame, enabled: bool) -> DataFrame:
-    return df.checkpoint(eager=True) if enabled else df
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(``node``, ``root``) for every node of ``edges`` (``src``, ``dst``) that has another neighbour.
+
+    ``root`` is the smallest node of the component; the root itself has no row.  Edges with a
+    null end and edges from a node to itself connect nothing.
+    """
+    now = cut(
+        edges.filter("src != dst")
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+        .filter("u is not null and v is not null")
+        .distinct()
+    )
+    state = None
+    while True:
+        last, state = state, now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == last or state[0] == 0:
+            return now.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        now = _spread(now)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label per node: the smallest non-null initial label in its component.
 
     ``nodes``: (``node``, ``label``), label null for nodes that only connect
     others.  ``edges``: (``src``, ``dst``), read in both directions.
     Returns (``node``, ``component``).
     """
-    spark = nodes.sparkSession
-    cut = checkpoint_dir(spark) is not None
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _cut(both.filter(F.col("src") != F.col("dst")).distinct(), cut)
-    labels = _cut(nodes.select("node", "label").groupBy("node").agg(F.min("label").alias("label")), cut)
-    for _ in range(max_rounds):
-        spread = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "__nl"), "dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("__nl").alias("__nl"))
-        hooked = labels.join(spread, "node", "left").select(
-            "node", F.least(F.col("label"), F.col("__nl")).alias("label")
-        )
-        jumped = hooked.join(
-            hooked.select(F.col("node").alias("__ln"), F.col("label").alias("__ll")),
-            hooked["label"] == F.col("__ln"), "left",
-        ).select("node", F.least(F.col("label"), F.col("__ll")).alias("label"))
-        jumped = _cut(jumped, cut)
-        changed = jumped.join(labels.withColumnRenamed("label", "__old"), "node").filter(
-            ~F.col("label").eqNullSafe(F.col("__old"))
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    labels = nodes.groupBy("node").agg(F.min("label").alias("label"))
+    rooted = cut(labels.join(component_roots(edges), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    named = cut(rooted.groupBy("root").agg(F.min("label").alias("component")))
+    return rooted.join(named, "root").select("node", "component")

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealerflow.operators.graph import checkpoint_dir
+from dealerflow.checkpoint import cut
 from dealerflow.operators.lookup import checked_broadcast
 
 _PID = "__pid"
@@ -53,12 +53,7 @@ def consecutive_changes(
 
     # Range boundaries come from sampling and may differ between executions, so the partitioned
     # rows are materialized once and every step below reads the same partitions.
-    parted = df.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id())
-    if checkpoint_dir(df.sparkSession):
-        parted = parted.checkpoint(eager=True)
-    else:
-        parted = parted.cache()
-        parted.count()
+    parted = cut(df.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id()))
     in_part = Window.partitionBy(_PID).orderBy(*sort_cols)
     in_key = Window.partitionBy(_PID, *keys).orderBy(*order)
     local = parted.withColumns(

@@ -1,5 +1,6 @@
 """Operators on small hand-made tables, including hot groups and exact copies."""
 
+import pytest
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -102,6 +103,14 @@ def test_connected_components_connector_nodes_do_not_name_groups(spark):
     assert out["r1"] == out["r2"] == "r1"
 
 
+@pytest.mark.parametrize("length", [130, 1000])
+def test_connected_components_on_long_descending_chains(spark, length):
+    ids = [0, *range(length - 1, 0, -1)]
+    nodes = spark.createDataFrame([(i, i) for i in ids], "node long, label long")
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    assert {r.component for r in connected_components(nodes, edges).collect()} == {0}
+
+
 def test_lookup_above_the_broadcast_bound_joins_by_shuffle_with_the_same_rows(spark):
     master = spark.createDataFrame([("D1", "A"), ("D2", "B")], "DLR_CODE string, DLR_NAME string")
     facts = spark.createDataFrame([("D1",), ("D3",), (None,)], "DLR_CODE string")
