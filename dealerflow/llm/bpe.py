@@ -139,19 +139,13 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     return _each_text(docs.select(F.col("doc_id").cast("long"), "text"), tokenizer, "doc_id long, token_ids array<int>", derive)
 
 
-def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id`` and ``text`` of every row of ``encoded`` (``doc_id``, ``token_ids``); null ids count as none."""
-    with open(tokenizer, encoding="utf-8") as file:
-        content = encoded.sparkSession.sparkContext.broadcast(file.read())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, len(batch), 256):
-                part = batch.slice(k, 256)
-                texts = [loaded(content.value).decode(ids or []) for ids in part.column("token_ids").to_pylist()]
-                yield pa.record_batch([part.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+def tokens_and_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``encode_documents`` with ``text``, decoded from the ids."""
+    def derive(pairs: BytePairs, part: pa.RecordBatch) -> list:
+        ids = [pairs.encode(t or "") for t in part.column("text").to_pylist()]
+        return [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(pairs.decode, ids), pa.string())]
 
-    return encoded.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, text string")
+    return _each_text(docs.select(F.col("doc_id").cast("long"), "text"), tokenizer, "doc_id long, token_ids array<int>, text string", derive)
 
 
 def round_trips(docs: DataFrame, tokenizer: str) -> DataFrame:

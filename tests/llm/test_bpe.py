@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from dealerflow.llm.bpe import BytePairs, decode_documents, encode_documents, round_trips
+from dealerflow.llm.bpe import BytePairs, encode_documents, round_trips, tokens_and_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(PATH)
@@ -43,6 +43,7 @@ def test_documents(spark):
     ids = LIBRARY.encode(ODD[2], add_special_tokens=False).ids
     assert rows[2][1:] == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(ODD[2].encode()).hexdigest())
     assert rows[len(ODD)][1:] == rows[0][1:]
-    back = {r.doc_id: r.text for r in decode_documents(encode_documents(docs, PATH), PATH).collect()}
-    assert back == {r.doc_id: r.text or "" for r in docs.collect()}
+    both = tokens_and_texts(docs, PATH).collect()
+    assert {r.doc_id: r.text for r in both} == {r.doc_id: r.text or "" for r in docs.collect()}
+    assert {r.doc_id: r.token_ids for r in both} == {r.doc_id: r.token_ids for r in encode_documents(docs, PATH).collect()}
     assert round_trips(docs.limit(0), PATH).count() == 0
