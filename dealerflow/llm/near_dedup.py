@@ -164,7 +164,7 @@ def links(like: Similarity, sets: list[np.ndarray], side: np.ndarray | None = No
 def verified_links(members: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """Links (``src``, ``dst``) between near duplicates within each cluster of ``members`` (``node``, ``root``)."""
     text = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    placed = cut(members.join(text, "node"))
+    placed = cut(members.join(text.hint("merge"), "node"))  # one plan at every size: its cost then follows the input
     sizes = cut(
         placed.groupBy("root")
         .agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum(F.length("text")) / BLOCK_CHARS)).cast("int").alias("blocks"), F.sum(F.length("text")).alias("chars"))
