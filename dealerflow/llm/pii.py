@@ -49,6 +49,8 @@ KINDS = {
     **{f"{gender} name": rf"(?<=(?<!\p{{L}})(?:{titles})\.? ){_NAME}" for gender, titles in TITLES.items()},
 }
 PATTERN = "|".join(KINDS.values())
+#: Every entity holds one of these or follows it; most texts hold none and skip the costly pattern.
+HINT = r"[0-9@]|[a-fA-F]{32}|AKIA|ASIA|(?:sk|pk|ghp|xoxb)[-_]|(?<!\p{L})(?:" + "|".join(TITLES.values()) + r")\.? \p{Lu}"
 
 
 def kind_of(kind_text: Column) -> Column:
@@ -136,7 +138,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Returns ``doc_id``, ``text`` and ``n_replaced``.  A null text stays null.  Whoever knows ``key`` can
     recompute surrogates, so it must be kept like a password.
     """
-    found = F.regexp_extract_all("text", F.lit(PATTERN), 0)
+    found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(PATTERN), 0)).otherwise(F.array().cast("array<string>"))
     rows = docs.select("doc_id", "text", found.alias("found"))
     private = cut(rows.filter("size(found) > 0").withColumn("digest", F.sha2("text", 256)))
     gender = F.lit("any name")
