@@ -67,9 +67,8 @@ VERDICT_RULES = (
 _NO_RO = "INV_REPAIR_ORDER_NUM IS NULL"
 
 
-def _core(n: int, pred: str) -> Rule:
-    msg = ("TM" if n == 3 else "ITM") + f"_CORE_FLAG set to Y Rule-{n}."
-    return Rule(f"RI{21 + n:02d}", pred, msg, SET, "ITM_CORE_FLAG", "'Y'")
+def _core(rule: str, pred: str, message: str) -> Rule:
+    return Rule(rule, pred, message, SET, "ITM_CORE_FLAG", "'Y'")
 
 
 # The whole invoice catalog: rejections plus the rules that cut, set or derive columns.
@@ -88,15 +87,15 @@ STATUS_RULES = (
     Rule("RI13", "length(SHIP_POSTAL_CODE) > 60", "Length of Ship Postal Code trimmed to 60 characters.", CUT,
          "SHIP_POSTAL_CODE", "60"),
     *VERDICT_RULES[8:16],
-    _core(1, "substring(ITM_PART_NUMBER, 11, 12) = 'U'"),
-    _core(2, "contains(ITM_PART_DESC, 'BATTERY') AND ITM_QTY < 0 AND ITM_CORE_QTY < 0"),
-    _core(3, "contains(ITM_PART_DESC, 'BATTERY') AND ITM_QTY < 0 AND ITM_UNIT_CORE_COST <> 0"),
-    _core(4, "contains(ITM_PART_DESC, 'BATTERY') AND ITM_QTY < 0 AND ITM_UNIT_CORE_PRICE <> 0"),
-    _core(5, "contains(ITM_PART_DESC, 'CORE RETURN') AND ITM_QTY < 0 AND ITM_CORE_QTY < 0"),
-    _core(6, "contains(ITM_PART_DESC, 'CORE RETURN') AND ITM_QTY < 0 AND ITM_UNIT_CORE_COST <> 0"),
-    _core(7, "contains(ITM_PART_DESC, 'CORE RETURN') AND ITM_QTY < 0 AND ITM_UNIT_CORE_PRICE <> 0"),
-    _core(8, "substring(ITM_PART_NUMBER, 11, 12) = 'X' AND ITM_QTY < 0 AND ITM_UNIT_COST = ITM_UNIT_PRICE "
-             "AND ITM_UNIT_COST <> ITM_NET_COST"),
+    _core("RI22", "substring(ITM_PART_NUMBER, 11, 12) = 'U'", "ITM_CORE_FLAG set to Y Rule-1."),
+    _core("RI23", "contains(ITM_PART_DESC, 'BATTERY') AND ITM_QTY < 0 AND ITM_CORE_QTY < 0", "ITM_CORE_FLAG set to Y Rule-2."),
+    _core("RI24", "contains(ITM_PART_DESC, 'BATTERY') AND ITM_QTY < 0 AND ITM_UNIT_CORE_COST <> 0", "ITM_CORE_FLAG set to Y Rule-3."),
+    _core("RI25", "contains(ITM_PART_DESC, 'BATTERY') AND ITM_QTY < 0 AND ITM_UNIT_CORE_PRICE <> 0", "ITM_CORE_FLAG set to Y Rule-4."),
+    _core("RI26", "contains(ITM_PART_DESC, 'CORE RETURN') AND ITM_QTY < 0 AND ITM_CORE_QTY < 0", "ITM_CORE_FLAG set to Y Rule-5."),
+    _core("RI27", "contains(ITM_PART_DESC, 'CORE RETURN') AND ITM_QTY < 0 AND ITM_UNIT_CORE_COST <> 0", "ITM_CORE_FLAG set to Y Rule-6."),
+    _core("RI28", "contains(ITM_PART_DESC, 'CORE RETURN') AND ITM_QTY < 0 AND ITM_UNIT_CORE_PRICE <> 0", "ITM_CORE_FLAG set to Y Rule-7."),
+    _core("RI29", "substring(ITM_PART_NUMBER, 11, 12) = 'X' AND ITM_QTY < 0 AND ITM_UNIT_COST = ITM_UNIT_PRICE "
+             "AND ITM_UNIT_COST <> ITM_NET_COST", "ITM_CORE_FLAG set to Y Rule-8."),
     Rule("RI30", "INV_REPAIR_ORDER_NUM IS NOT NULL", "ITM_TRANS_CLASS set to RO.", SET, "ITM_TRANS_CLASS", "'RO'"),
     Rule("RI31", f"{_NO_RO} AND BILL_BUS_PERSON_FLAG <> '0'", "ITM_TRANS_CLASS set to CR Rule-1.", SET,
          "ITM_TRANS_CLASS", "'CR'"),

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from dealerflow.functions.parse import parse_signed_decimal
 from dealerflow.plans import invoice as inv
 from dealerflow.plans import service as svc
 from dealerflow.plans import stock
@@ -35,7 +36,10 @@ from dealerflow.plans import vehicle_sales as vs
 from dealerflow.operators.order import latest_per_key
 from dealerflow.plans.audits import status_csv_rows
 from dealerflow.plans.common import RUN_TIME_MS, RUN_USER, add_audit
-from dealerflow.sources.tables import Tables
+from dealerflow.sources.files import read_history
+from dealerflow.sources.tables import SCHEMAS, Tables
+
+AUDIT_COLUMNS = {"CREATED_BY", "CREATED_DATE", "UPDATED_BY", "UPDATED_DATE", "DELETED_BY", "DELETED_DATE"}
 
 
 def _path(out: str, *parts: str) -> str:
@@ -55,7 +59,9 @@ class LoadRun:
             return self.spark.read.schema("rows long, run_id string, output string").parquet(
                 _path(self.out, "manifest")
             )
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def finished(self) -> dict[str, int]:
@@ -99,15 +105,30 @@ def run_daily_load(
     run_ms: int = RUN_TIME_MS,
     user: str = RUN_USER,
     only: set[str] | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Run (or resume) one load and return ``(output, rows)`` for every finished output of the run.
 
     ``only`` restricts the run to some outputs (their inputs must be finished or listed too);
-    a later call without it completes the rest.
+    a later call without it completes the rest.  A finished run is left as it is unless
+    ``replace`` asks for its outputs to be built again, as for corrected input.
+
+    Rows are validated against, and merged into, the targets that the newest earlier run left;
+    the first run takes those of ``data_root``, or none where it has none.
     """
     t = Tables(spark, data_root)
     run = LoadRun(spark, out, run_id)
-    done = run.finished()
+    done = {} if replace else run.finished()
+
+    def earlier(merged: str, table: str) -> DataFrame:
+        before = run.latest_run_with(merged)
+        if before:
+            return run.read("targets", merged, before)
+        return read_history(spark, f"{data_root}/{table}.parquet", SCHEMAS[table])
+
+    sales_history = earlier("sales_transactions_upsert", "sales_history")
+    invoice_history = earlier("invoice_fact_upsert", "invoice_history")
+    ro_history = earlier("repair_order_upsert", "ro_history")
 
     def step(kind: str, name: str, build: Callable[[], DataFrame]) -> None:
         if name not in done and (only is None or name in only):
@@ -115,11 +136,11 @@ def run_daily_load(
 
     # Status tables: every source row, with verdicts and audit stamps.
     step("status", "vehicle_sales_status",
-         lambda: add_audit(vs.validate_sales(t.vehicle_sales_feed, t.dealer_master, t.sales_history), user, run_ms))
+         lambda: add_audit(vs.validate_sales(t.vehicle_sales_feed, t.dealer_master, sales_history), user, run_ms))
     step("status", "invoice_verdicts",
-         lambda: add_audit(inv.validate_invoices(t.invoice_feed, t.dealer_master, t.invoice_history, run_ms), user, run_ms))
+         lambda: add_audit(inv.validate_invoices(t.invoice_feed, t.dealer_master, invoice_history, run_ms), user, run_ms))
     step("status", "service_ro_verdicts",
-         lambda: add_audit(svc.validate_orders(t.repair_order_feed, t.dealer_master, t.ro_history), user, run_ms))
+         lambda: add_audit(svc.validate_orders(t.repair_order_feed, t.dealer_master, ro_history), user, run_ms))
     step("status", "inventory_status",
          lambda: add_audit(stock.validate_inventory(t.inventory_feed, t.part_master), user, run_ms))
     step("status", "parts_purchase_status",
@@ -137,7 +158,7 @@ def run_daily_load(
     # Targets, built only from SUCCESS rows of the written status.
     step("targets", "vehicle_features", lambda: add_audit(vs.build_vehicle_features(sales), user, run_ms))
     step("targets", "sales_transactions", lambda: add_audit(vs.build_sales_transactions(sales), user, run_ms))
-    step("targets", "sales_employees", lambda: vs.build_sales_employees(sales, t.sales_history))
+    step("targets", "sales_employees", lambda: vs.build_sales_employees(sales, sales_history))
     step("targets", "invoice_fact",
          lambda: add_audit(inv.build_invoice_fact(invoices, t.dealer_master, t.part_master, t.part_category), user, run_ms))
     step("targets", "invoice_customers", lambda: add_audit(inv.build_invoice_customers(invoices), user, run_ms))
@@ -149,23 +170,20 @@ def run_daily_load(
     step("targets", "inventory", lambda: accepted(run.read("status", "inventory_status")))
     step("targets", "parts_purchases", lambda: accepted(run.read("status", "parts_purchase_status")))
 
-    # Merged targets: read the newest finished version (or the stored target), write a new one.
-    def earlier(name: str, stored: DataFrame) -> DataFrame:
-        prev = run.latest_run_with(name)
-        return run.read("targets", name, prev) if prev else stored
-
+    # Merged targets keep every column of the stored ones.
     def invoice_merge() -> DataFrame:
-        incoming = run.read("targets", "invoice_fact").drop("CREATED_BY", "CREATED_DATE", "UPDATED_BY",
-                                                             "UPDATED_DATE", "DELETED_BY", "DELETED_DATE")
-        base = earlier("invoice_fact_upsert", t.invoice_history)
-        return inv.upsert_lines(base, incoming.select(*[c for c in incoming.columns if c in base.columns]),
-                                inv.LINE_KEY, user, run_ms)
+        lines = invoices.filter(F.col("prc") == "SUCCESS").withColumns(inv.calendar_columns("INV_CLOSE_DATE"))
+        own = [f for f in invoice_history.schema if f.name in lines.columns and f.name not in AUDIT_COLUMNS]
+        incoming = lines.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in own])
+        return inv.upsert_lines(invoice_history, incoming, inv.LINE_KEY, user, run_ms)
 
     def sales_merge() -> DataFrame:
-        deals = vs.accepted_latest_deals(sales).select(*vs.DEAL_KEY, "PURCHASE_ORDER_DATE")
+        deals = vs.accepted_latest_deals(sales).select(
+            *vs.DEAL_KEY, "PURCHASE_ORDER_DATE", "DEAL_STATUS", "MAKE",
+            parse_signed_decimal("VEHICLE_SALE_PRICE").alias("VEHICLE_SALE_PRICE"),
+        )
         incoming = run.read("targets", "sales_transactions").select(*vs.DEAL_KEY, "EMP_ID", "EMP_TYPE", "EMP_NAME")
-        base = earlier("sales_transactions_upsert", t.sales_history)
-        return vs_upsert(base, incoming.join(deals, vs.DEAL_KEY, "left"), user, run_ms)
+        return vs_upsert(sales_history, vs.add_deal_columns(incoming, deals), user, run_ms)
 
     def ro_merge() -> DataFrame:
         ok = orders.filter(F.col("prc") == "SUCCESS")
@@ -173,8 +191,7 @@ def run_daily_load(
             ok.select(*svc.RO_KEY, "RO_CLOSE_DATE", "TOTAL_REPAIR_ORDER_PRICE", "file_ts", "src_file", "src_line"),
             svc.RO_KEY,
         ).select(*svc.RO_KEY, "RO_CLOSE_DATE", "TOTAL_REPAIR_ORDER_PRICE")
-        base = earlier("repair_order_upsert", t.ro_history)
-        return inv.upsert_lines(base, latest, svc.RO_KEY, user, run_ms)
+        return inv.upsert_lines(ro_history, latest, svc.RO_KEY, user, run_ms)
 
     step("targets", "invoice_fact_upsert", invoice_merge)
     step("targets", "sales_transactions_upsert", sales_merge)

@@ -105,6 +105,18 @@ def accepted_latest_deals(status: DataFrame) -> DataFrame:
     return latest_per_key(status.filter(F.col("prc") == "SUCCESS"), DEAL_KEY)
 
 
+def add_deal_columns(rows: DataFrame, deals: DataFrame) -> DataFrame:
+    """``rows`` with the further columns of their deal; ``deals`` has one row per deal.
+
+    Parts of the deal key that are missing on both sides match.
+    """
+    right = deals.withColumnsRenamed({k: f"__{k}" for k in DEAL_KEY})
+    same = F.lit(True)
+    for k in DEAL_KEY:
+        same = same & F.col(k).eqNullSafe(F.col(f"__{k}"))
+    return rows.join(right, same, "left").drop(*[f"__{k}" for k in DEAL_KEY])
+
+
 # ---------------------------------------------------------------------------
 # Targets
 
@@ -383,7 +395,7 @@ def salesperson_deal_counts(spark: SparkSession, root: str) -> DataFrame:
     status = sales_status(Tables(spark, root))
     tx = build_sales_transactions(status).filter(F.col("EMP_TYPE") == "P")
     deals = accepted_deal_amounts(status).select(*DEAL_KEY, "YEARMONTH", "VEHICLE_SALE_PRICE_AMT")
-    per_deal = tx.select("DLR_CODE", "DEAL_NUMBER", "VIN", "EMP_ID").distinct().join(deals, DEAL_KEY, "left")
+    per_deal = add_deal_columns(tx.select("DLR_CODE", "DEAL_NUMBER", "VIN", "EMP_ID").distinct(), deals)
     return per_deal.groupBy("DLR_CODE", "EMP_ID", "YEARMONTH").agg(
         F.count(F.lit(1)).alias("deals"),
         F.sum("VEHICLE_SALE_PRICE_AMT").cast("decimal(28,2)").alias("sale_value"),
@@ -397,9 +409,7 @@ def sales_transactions_upsert(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     status = sales_status(t)
     deals = accepted_latest_deals(status).select(*DEAL_KEY, "PURCHASE_ORDER_DATE")
-    incoming = build_sales_transactions(status).select(*DEAL_KEY, "EMP_ID", "EMP_TYPE", "EMP_NAME").join(
-        deals, DEAL_KEY, "left"
-    )
+    incoming = add_deal_columns(build_sales_transactions(status).select(*DEAL_KEY, "EMP_ID", "EMP_TYPE", "EMP_NAME"), deals)
     merged = upsert_lines(t.sales_history, incoming, DEAL_KEY)
     return merged.select(
         *DEAL_KEY, "PURCHASE_ORDER_DATE", "EMP_ID", "EMP_TYPE", "EMP_NAME", "CREATED_BY", "CREATED_DATE",
