@@ -51,20 +51,25 @@ def year_month(d: Column) -> Column:
     return F.when(d.isNotNull(), F.format_string("%04d%02d", F.year(d), F.month(d)))
 
 
+def _number(text: Column, to: T.DataType) -> Column:
+    """Plain decimal text only; exponents, ``NaN`` and the like give null."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(to))
+
+
 def parse_decimal(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
     """Plain decimal text to a decimal; anything else gives null."""
-    return F.trim(col_of(c)).try_cast(T.DecimalType(precision, scale))
+    return _number(F.trim(col_of(c)), T.DecimalType(precision, scale))
 
 
 def parse_signed_decimal(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
     """Like :func:`parse_decimal`, also reading a trailing minus (``123.45-``) as negative."""
     t = F.trim(col_of(c))
     fixed = F.when(t.endswith("-"), F.concat(F.lit("-"), F.regexp_replace(t, "-$", ""))).otherwise(t)
-    return fixed.try_cast(T.DecimalType(precision, scale))
+    return _number(fixed, T.DecimalType(precision, scale))
 
 
 def parse_double(c: str | Column) -> Column:
-    return F.trim(col_of(c)).try_cast(T.DoubleType())
+    return _number(F.trim(col_of(c)), T.DoubleType())
 
 
 def lenient_double(c: str | Column) -> Column:
@@ -88,6 +93,6 @@ def lenient_int(c: str | Column) -> Column:
 
 
 def parse_int(c: str | Column) -> Column:
-    """Integer text (optionally with a fractional part, truncated); else null."""
+    """Integer text to an int; anything else, fractions included, gives null."""
     t = F.trim(col_of(c))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(T.DecimalType(38, 10)).try_cast(T.IntegerType()))
+    return F.when(t.rlike("^-?[0-9]+$"), t.try_cast(T.IntegerType()))

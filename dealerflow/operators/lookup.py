@@ -1,44 +1,41 @@
-"""Lookups against master data.
+"""Lookups against master data and earlier targets.
 
 Masters are reduced to one row per key before every join, so a repeated key
-in a master never multiplies fact rows.  A reduced master is broadcast only
-after its row count has been measured and found within a bound; above the bound
-the join is left to a shuffle join (with AQE's skew handling).
+in a master never multiplies fact rows.  The joins carry no hints: Spark broadcasts a
+side whose size in bytes is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerflow.functions.text import clean
 from dealerflow.operators.order import pick_per_key
+from dealerflow.sources.tables import ARRIVAL_ORDER
 
-# A reduced master above this many rows is joined by shuffle instead of broadcast.  Masters are
-# narrow after reduction (a key and a few attributes), so this keeps a broadcast to tens of MB.
-MAX_BROADCAST_ROWS = 1_000_000
 
+def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join a master that is unique on ``on``; rows of ``fact`` are never multiplied."""
+    return fact.join(dim, on, how)
 
-def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows, else ``dim`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so proving a large master too big stops early.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
 
+def match_earlier(rows: DataFrame, earlier: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``rows`` with the further columns of ``earlier``, which has one row per ``on``.
 
-def lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a master that is unique on ``on``; rows of ``fact`` are never multiplied."""
-    return fact.join(checked_broadcast(dim, max_rows), on, how)
+    Rows with a missing key part match nothing.  There may be very many of them, so they get a
+    made-up first key each, which deals them over all tasks of the join.
+    """
+    missing = reduce(or_, [F.col(k).isNull() for k in on])
+    own = F.xxhash64(*[c for c in ARRIVAL_ORDER if c in rows.columns]).cast("string")
+    left = rows.withColumn("__first", F.when(missing, own).otherwise(F.col(on[0])))
+    right = earlier.withColumnsRenamed({k: f"__e_{k}" for k in on})
+    same = [F.col("__first") == F.col(f"__e_{on[0]}"), *[F.col(k) == F.col(f"__e_{k}") for k in on[1:]]]
+    return left.join(right, reduce(and_, same, F.col(on[0]).isNotNull()), "left").drop("__first", *[f"__e_{k}" for k in on])
 
 
 def dealer_names(dealer_master: DataFrame, key: str = "DLR_CODE") -> DataFrame:

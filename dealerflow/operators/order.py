@@ -19,6 +19,7 @@ from dealerflow.sources.tables import ARRIVAL_ORDER
 
 _ROW = "__row"
 _ORD = "__ord"
+SHARES = 64
 
 
 def arrival() -> Column:
@@ -77,36 +78,30 @@ def mark_copies(
     """Flag every row whose ``content`` repeats an earlier row; keep all rows.
 
     Exactly one row per copy group, the first in ``order``, gets ``'N'``; all
-    others ``'Y'``.  Rows tied on ``order`` as well are identical, so they are
-    first collapsed to one row with a multiplicity and expanded again at the
-    end; the first-arrival row of each group then yields one ``'N'`` and
-    ``m - 1`` ``'Y'`` rows.  Every step is an aggregate or an equi-join on the
-    content digest, so a huge group of copies is combined map-side instead of
-    landing in one task, and the input is scanned once.
+    others ``'Y'``, also those tied with it on ``order``.
+
+    A copy group is dealt over ``SHARES`` shares by arrival, so a group that holds a
+    large part of all rows spreads over many tasks.  Each share's first arrival and size are
+    combined per group in narrow aggregates and joined back to the share's rows.  Full
+    rows are shuffled once, with only the columns that later steps read.
     """
-    others = [c for c in df.columns if c not in order]
-    # Nearly every (content, arrival) group holds one row, so combining before the shuffle
-    # would only sort the input; hash-partitioning on the group key first runs the whole
-    # aggregate after the shuffle, in parallel, with no more shuffles than before.
-    base = df.select("*", *content_key(content)).repartition("__h1", "__h2", *order)
-    collapsed = base.groupBy("__h1", "__h2", *order).agg(
-        F.first(F.struct(*[F.col(c) for c in others])).alias(_ROW),
-        F.count(F.lit(1)).alias("__m"),
+    share = F.pmod(F.xxhash64(*order), F.lit(SHARES)).alias("__share")
+    dealt = df.select("*", *content_key(content), share)
+    group = ["__h1", "__h2"]
+    shares = dealt.groupBy(*group, "__share").agg(F.min(F.struct(*order)).alias("__first"), F.count("*").alias("__n"))
+    groups = (
+        shares.groupBy(*group)
+        .agg(F.min("__first").alias("__first"), F.sum("__n").alias("__copies"), F.collect_list("__share").alias("__shares"))
+        .select(*group, "__first", "__copies", F.explode("__shares").alias("__share"))
     )
-    firsts = collapsed.groupBy("__h1", "__h2").agg(
-        F.min(F.struct(*[F.col(c) for c in order])).alias("__first"),
-        F.sum("__m").alias("__copies"),
+    ties = Window.partitionBy(*group, "__share", *order).orderBy(F.lit(0))
+    numbered = dealt.repartition(*group, "__share").withColumn("__tie", F.row_number().over(ties))
+    is_first = (F.struct(*order) == F.col("__first")) & (F.col("__tie") == 1)
+    return numbered.join(groups, [*group, "__share"]).select(
+        *df.columns,
+        F.when(is_first, F.lit("N")).otherwise(F.lit("Y")).alias(flag),
+        *([F.col("__copies").alias(copies)] if copies else []),
     )
-    joined = collapsed.join(firsts, ["__h1", "__h2"])
-    is_first = F.struct(*[F.col(c) for c in order]) == F.col("__first")
-    expanded = joined.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__m").cast("int"))))
-    out_cols = []
-    for c in df.columns:
-        out_cols.append(F.col(c) if c in order else F.col(f"{_ROW}.{c}").alias(c))
-    out_cols.append(F.when(is_first & (F.col("__i") == 1), F.lit("N")).otherwise(F.lit("Y")).alias(flag))
-    if copies:
-        out_cols.append(F.col("__copies").alias(copies))
-    return expanded.select(*out_cols)
 
 
 def first_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank_as: str) -> DataFrame:

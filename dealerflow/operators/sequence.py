@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerflow.checkpoint import cut
-from dealerflow.operators.lookup import checked_broadcast
 
 _PID = "__pid"
 
@@ -70,13 +69,14 @@ def consecutive_changes(
     prev_last = last.select(
         F.col(_PID).alias("__b_pid"), F.lag("__last").over(Window.orderBy(_PID)).alias("__prev_last")
     )
-    boundary = checked_broadcast(prev_last)
+    boundary = F.broadcast(prev_last)  # one row per partition
 
     # Rows per (partition, key) for keys that open a partition; earlier partitions' counts give offsets.
+    # A partition has one such key and ends with at most one more, which bounds both broadcasts.
     opening = local.filter(F.col("__row_in_part") == 1).select(_PID, *keys)
     open_keys = opening.select(*[F.col(k).alias(f"__ok_{k}") for k in keys]).distinct()
     spanning = parted.join(
-        checked_broadcast(open_keys), [F.col(k).eqNullSafe(F.col(f"__ok_{k}")) for k in keys], "left_semi"
+        F.broadcast(open_keys), [F.col(k).eqNullSafe(F.col(f"__ok_{k}")) for k in keys], "left_semi"
     )
     per_part = spanning.groupBy(_PID, *keys).agg(F.count(F.lit(1)).alias("__n"))
     offsets = per_part.withColumn(
@@ -86,7 +86,7 @@ def consecutive_changes(
             F.lit(0),
         ),
     ).select(F.col(_PID).alias("__o_pid"), *[F.col(k).alias(f"__o_{k}") for k in keys], "__offset")
-    offsets = checked_broadcast(offsets)
+    offsets = F.broadcast(offsets)
 
     with_boundary = local.join(boundary, F.col(_PID) == F.col("__b_pid"), "left").drop("__b_pid")
     first_in_part = F.col("__row_in_part") == 1

@@ -21,7 +21,7 @@ from dealerflow.functions.parse import (
     year_month,
 )
 from dealerflow.functions.text import clean, remove_chars
-from dealerflow.operators.lookup import checked_broadcast, dealer_names, dealer_rows, lookup, part_numbers
+from dealerflow.operators.lookup import dealer_names, dealer_rows, lookup, match_earlier, part_numbers
 from dealerflow.operators.order import first_k_per_group, latest_per_key, mark_copies, pick_per_key
 from dealerflow.operators.rules import CUT, SET, Rule, apply_rules
 from dealerflow.plans.common import RUN_TIME_MS, RUN_USER, cleaned_feed
@@ -213,7 +213,7 @@ def comparable_lines(invoice_history: DataFrame) -> DataFrame:
 def with_comparable(lines: DataFrame, invoice_history: DataFrame) -> DataFrame:
     """Adds ``CI_*`` columns: the matched key and its latest earlier close date.  Never adds rows."""
     ci = comparable_lines(invoice_history).withColumn("__ci_hit", F.lit(True))
-    out = lines.join(ci, MATCH_KEY, "left")
+    out = match_earlier(lines, ci, MATCH_KEY)
     return out.withColumns(
         {f"CI_{k}": F.when(F.col("__ci_hit"), F.col(k)) for k in MATCH_KEY}
     ).drop("__ci_hit")
@@ -241,7 +241,7 @@ def catalog_match(lines: DataFrame, part_master: DataFrame) -> DataFrame:
     c1 = remove_chars(F.col("ITM_PART_NUMBER"))
     c2 = F.regexp_replace(F.regexp_replace(c1, r"^(DT|PK)", ""), r"DSP$", "")
     cands = lines.withColumns({"__c1": c1, "__c2": c2, "__c3": F.col("ITM_PART_NUMBER_DMS")})
-    catalog = checked_broadcast(part_numbers(part_master))
+    catalog = part_numbers(part_master)
     for i in (1, 2, 3):
         cands = cands.join(
             catalog.select(F.col("PART_NUMBER").alias(f"__c{i}"), F.lit(i).alias(f"__m{i}")), f"__c{i}", "left"

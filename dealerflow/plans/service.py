@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dealerflow.functions.parse import DMY, millis_to_date, parse_date_millis, parse_decimal, parse_double, year_month
 from dealerflow.functions.text import clean, field, split_items
-from dealerflow.operators.lookup import dealer_names, dealer_rows, lookup
+from dealerflow.operators.lookup import dealer_names, dealer_rows, lookup, match_earlier
 from dealerflow.operators.order import latest_per_key, pick_per_key
 from dealerflow.operators.rules import NOTE, SET, Rule, apply_rules
 from dealerflow.plans.common import cleaned_feed, latest_live_value
@@ -179,7 +179,7 @@ def comparable_orders(ro_history: DataFrame) -> DataFrame:
 def with_comparable(orders: DataFrame, ro_history: DataFrame) -> DataFrame:
     ci = comparable_orders(ro_history).withColumn("__hit", F.lit(True))
     return (
-        orders.join(ci, RO_KEY, "left")
+        match_earlier(orders, ci, RO_KEY)
         .withColumns({f"CI_{k}": F.when(F.col("__hit"), F.col(k)) for k in RO_KEY})
         .drop("__hit")
     )
@@ -421,17 +421,28 @@ def ro_dealer_enrichment(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def flag_agreement(orders: DataFrame) -> DataFrame:
+    """Per flag, how many ``orders`` carry it, have an operation with its property, or have just one of both.
+
+    The operations are judged one by one, apart from the expressions that set the order flags.
+    """
+    props = {"CUSTPAY": CUSTPAY_OP, "INTERNAL": INTERNAL_OP, "WARRANTY": WARRANTY_OP}
+    operations = orders.withColumn("__row", F.monotonically_increasing_id()).select("*", F.explode_outer("OPS").alias("o"))
+    per_order = operations.groupBy("__row").agg(
+        *[F.bool_or(F.col(f"RO_{name}_FLAG") == "Y").alias(f"{name}_flagged") for name in props],
+        *[F.coalesce(F.bool_or(F.expr(pred)), F.lit(False)).alias(f"{name}_has") for name, pred in props.items()],
+    )
+    counts = [
+        F.struct(
+            F.lit(name).alias("flag"), F.count("*").alias("orders"), F.count_if(f"{name}_flagged").alias("flagged_orders"),
+            F.count_if(f"{name}_has").alias("orders_with_flagged_ops"),
+            F.count_if(F.col(f"{name}_flagged") != F.col(f"{name}_has")).alias("disagreements"),
+        )
+        for name in props
+    ]
+    return per_order.agg(F.array(*counts).alias("__a")).select(F.inline("__a"))
+
+
 def rollup_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per flag, orders whose order flag disagrees with the properties of their operations."""
-    orders = with_ro_flags(typed_orders(Tables(spark, root).repair_order_feed))
-    props = {"CUSTPAY": CUSTPAY_OP, "INTERNAL": INTERNAL_OP, "WARRANTY": WARRANTY_OP}
-    aggs = []
-    for name, pred in props.items():
-        has = F.coalesce(F.expr(f"exists(OPS, o -> {pred})"), F.lit(False))
-        flagged = F.col(f"RO_{name}_FLAG") == "Y"
-        aggs.append(F.struct(
-            F.lit(name).alias("flag"), F.count(F.lit(1)).alias("orders"), F.count_if(flagged).alias("flagged_orders"),
-            F.count_if(has).alias("orders_with_flagged_ops"), F.count_if(flagged != has).alias("disagreements"),
-        ))
-    one = orders.agg(F.array(*aggs).alias("__a"))
-    return one.select(F.inline("__a"))
+    return flag_agreement(with_ro_flags(typed_orders(Tables(spark, root).repair_order_feed)))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from dealerflow.functions.parse import MDY, parse_date_millis, parse_signed_decimal, millis_to_date, year_month
 from dealerflow.functions.text import clean, field, is_blank, split_items
-from dealerflow.operators.lookup import dealer_names, lookup
+from dealerflow.operators.lookup import dealer_names, lookup, match_earlier
 from dealerflow.operators.order import latest_per_key, mark_copies, pick_per_key
 from dealerflow.operators.rules import NOTE, Rule, apply_rules
 from dealerflow.operators.sequence import consecutive_changes
@@ -92,7 +92,7 @@ def validate_sales(feed: DataFrame, dealer_master: DataFrame, sales_history: Dat
         }
     )
     with_dealer = lookup(parsed, dealer_names(dealer_master), "DLR_CODE")
-    with_prev = with_dealer.join(previous_po_dates(sales_history), DEAL_KEY, "left")
+    with_prev = match_earlier(with_dealer, previous_po_dates(sales_history), DEAL_KEY)
     return apply_rules(with_prev, SALES_RULES)
 
 
@@ -321,7 +321,7 @@ def trade_in_summary_by_make(spark: SparkSession, root: str) -> DataFrame:
 def previous_po_date(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     keyed = t.vehicle_sales_feed.select("src_file", "src_line", *[clean(k).alias(k) for k in DEAL_KEY])
-    out = keyed.join(previous_po_dates(t.sales_history), DEAL_KEY, "left")
+    out = match_earlier(keyed, previous_po_dates(t.sales_history), DEAL_KEY)
     return out.select("src_file", "src_line", *DEAL_KEY, "PREV_PURCHASE_ORDER_DATE")
 
 

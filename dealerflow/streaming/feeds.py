@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from dealerflow.functions.parse import parse_decimal, timestamp_to_utc_date
 from dealerflow.functions.text import clean
-from dealerflow.operators.lookup import checked_broadcast
+from dealerflow.operators.lookup import match_earlier
 from dealerflow.operators.order import mark_copies
 from dealerflow.plans import invoice as inv
 from dealerflow.plans.common import RUN_TIME_MS, cleaned_feed
@@ -83,7 +83,7 @@ def invoice_verdict_stream(
     """
     seen_root = f"{sink_dir}/_seen"
     rows_root = f"{sink_dir}/rows"
-    names = checked_broadcast(inv.dealer_names(dealer_master))
+    names = inv.dealer_names(dealer_master)
     history = inv.comparable_lines(invoice_history)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -107,7 +107,7 @@ def invoice_verdict_stream(
             }
         )
         lines = lines.join(names, "DLR_CODE", "left")
-        lines = lines.join(history, inv.MATCH_KEY, "left").withColumn("SYSDATE", F.lit(sysdate).cast("long"))
+        lines = match_earlier(lines, history, inv.MATCH_KEY).withColumn("SYSDATE", F.lit(sysdate).cast("long"))
         verdicts = inv.apply_rules(lines, inv.VERDICT_RULES).select(*inv.VERDICT_COLUMNS)
         verdicts.write.mode("overwrite").parquet(_batch_dir(rows_root, batch_id))
         new_keys = keyed.filter(F.col("__old").isNull()).select("h1", "h2").distinct()

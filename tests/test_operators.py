@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from dealerflow.operators.graph import connected_components
-from dealerflow.operators.lookup import dealer_names, lookup
+from dealerflow.operators.lookup import dealer_names, lookup, match_earlier
 from dealerflow.operators.order import latest_per_key, mark_copies, pick_per_key
 from dealerflow.operators.rules import NOTE, SET, Rule, apply_rules
 
@@ -111,12 +111,58 @@ def test_connected_components_on_long_descending_chains(spark, length):
     assert {r.component for r in connected_components(nodes, edges).collect()} == {0}
 
 
-def test_lookup_above_the_broadcast_bound_joins_by_shuffle_with_the_same_rows(spark):
+def test_lookup_gives_the_same_rows_by_broadcast_and_by_shuffle(spark):
     master = spark.createDataFrame([("D1", "A"), ("D2", "B")], "DLR_CODE string, DLR_NAME string")
     facts = spark.createDataFrame([("D1",), ("D3",), (None,)], "DLR_CODE string")
-    small = sorted(map(tuple, lookup(facts, master, "DLR_CODE").collect()), key=str)
-    large = lookup(facts, master, "DLR_CODE", max_rows=0)
-    assert sorted(map(tuple, large.collect()), key=str) == small
+    small = sorted(map(tuple, lookup(facts, master.hint("broadcast"), "DLR_CODE").collect()), key=str)
+    large = sorted(map(tuple, lookup(facts, master.hint("merge"), "DLR_CODE").collect()), key=str)
+    assert small == large == [("D1", "A"), ("D3", None), (None, None)]
+
+
+def test_match_earlier_finds_whole_keys_only_and_keeps_every_row(spark):
+    earlier = spark.createDataFrame([("x", "1", 7), ("x", None, 8), (None, "1", 9)], "a string, b string, found int")
+    rows = [("x", "1", "f", 1, T0), ("x", None, "f", 2, T0), (None, "1", "f", 3, T0), (None, None, "f", 4, T0), ("y", "1", "f", 5, T0)]
+    out = match_earlier(feed(spark, rows), earlier, ["a", "b"])
+    assert out.columns == ["a", "b", "src_file", "src_line", "file_ts", "found"]
+    assert {r.src_line: r.found for r in out.collect()} == {1: 7, 2: None, 3: None, 4: None, 5: None}
+
+
+def rows_in_largest_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins as on large tables: by shuffle, into partitions that stay apart."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def half_alike(spark, value):
+    """20,000 rows, half of which have ``value`` in ``a``."""
+    return spark.range(20000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(value)).otherwise(F.col("id").cast("string")).alias("a"), F.lit("1").alias("b"),
+        F.lit("f").alias("src_file"), F.col("id").alias("src_line"), F.lit(T0).cast("timestamp").alias("file_ts"),
+    )
+
+
+def test_no_task_gets_a_hot_copy_group_or_all_rows_without_a_key(spark, shuffled_joins):
+    marked = mark_copies(half_alike(spark, "hot"), ["a", "b"])
+    assert marked.filter("IsDuplicate = 'N'").count() == 10001
+    assert rows_in_largest_task(marked) < 5000  # 8 tasks, 2,500 rows each on average
+    earlier = spark.createDataFrame([("1", "1", 7)], "a string, b string, found int")
+    assert rows_in_largest_task(match_earlier(half_alike(spark, None), earlier, ["a", "b"])) < 5000
+
+
+def test_copy_marking_reads_only_the_columns_asked_for(spark):
+    df = half_alike(spark, "hot").withColumn("unread", F.upper(F.col("a")))
+    plan = mark_copies(df, ["a", "b"]).select("src_line", "IsDuplicate")._jdf.queryExecution().optimizedPlan().toString()
+    assert "unread" not in plan
 
 
 def test_consecutive_changes_spreads_a_hot_key_over_partitions(spark):

@@ -47,3 +47,21 @@ def test_express_orders_and_operation_defaults(status):
     assert status.filter(F.array_contains("rule_ids", "RS17") != F.col("RO_CLASS_TYPE").eqNullSafe(F.lit("EXP"))).count() == 0
     assert status.filter(~F.col("VALID_OPERATION_FLAG").isin(0, 1)).count() == 0
     assert status.filter(F.col("FILE_TIMESTAMP").isNull()).count() == 0
+
+
+def test_flag_agreement_counts_orders_whose_flag_was_set_wrongly(spark):
+    from pyspark.sql import functions as F
+
+    from dealerflow.plans.service import flag_agreement, typed_orders, with_ro_flags
+    from dealerflow.sources.tables import FEED_COLUMNS, SCHEMAS
+
+    def order(line, clob):  # made-up repair orders for the test
+        values = {"DEALER_CODE": "D1", "RO_NUMBER": f"R{line}", "TOTAL_CUST_PRICE": "50.00", "OPERATIONS_CLOB": clob}
+        return tuple(values.get(c) for c in FEED_COLUMNS["repair_order_feed"]) + ("f.dat", line, None)
+
+    paid = "OIL1~OIL CHANGE~C~MAINTENANCE~30~20~1~1~1"
+    orders = with_ro_flags(typed_orders(spark.createDataFrame([order(1, paid), order(2, None), order(2, None)], SCHEMAS["repair_order_feed"])))
+    right = {r.flag: tuple(r)[1:] for r in flag_agreement(orders).collect()}
+    assert right == {"CUSTPAY": (3, 1, 1, 0), "INTERNAL": (3, 0, 0, 0), "WARRANTY": (3, 0, 0, 0)}
+    wrong = {r.flag: r.disagreements for r in flag_agreement(orders.withColumn("RO_CUSTPAY_FLAG", F.lit("Y"))).collect()}
+    assert wrong == {"CUSTPAY": 2, "INTERNAL": 0, "WARRANTY": 0}
