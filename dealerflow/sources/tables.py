@@ -154,6 +154,20 @@ RO_HISTORY_SCHEMA = T.StructType(
     + _audit_fields()
 )
 
+#: Columns of the dealer master that status rows store with their dealer code.
+DEALER_ATTRIBUTES = ("DLR_NAME", "RGN_CODE", "AREA_CODE", "OEM_CODE", "DLR_ACTUAL_STATUS_CODE")
+
+STORED_STATUS_SCHEMA = T.StructType(
+    _strings(["run_id", "feed", "src_file"])
+    + [T.StructField("src_line", T.LongType(), True)]
+    + _strings(["DLR_CODE", *DEALER_ATTRIBUTES, "prc"])
+    + [
+        T.StructField("rule_ids", T.ArrayType(T.StringType()), True),
+        T.StructField("UPDATED_BY", T.StringType(), True),
+        T.StructField("UPDATED_DATE", T.LongType(), True),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     **{name: _feed_schema(cols) for name, cols in FEED_COLUMNS.items()},
     "dealer_master": DEALER_MASTER_SCHEMA,
@@ -162,6 +176,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sales_history": SALES_HISTORY_SCHEMA,
     "invoice_history": INVOICE_HISTORY_SCHEMA,
     "ro_history": RO_HISTORY_SCHEMA,
+    "stored_status": STORED_STATUS_SCHEMA,
 }
 
 
