@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dealerflow.functions.parse import DMY, millis_to_date, parse_date_millis, parse_decimal, parse_double, year_month
 from dealerflow.functions.text import clean, field, split_items
+from dealerflow.operators.columns import apply_schema
 from dealerflow.operators.lookup import dealer_names, dealer_rows, lookup, match_earlier
 from dealerflow.operators.order import latest_per_key, pick_per_key
 from dealerflow.operators.rules import NOTE, SET, Rule, apply_rules
@@ -89,17 +91,30 @@ VERDICT_COLUMNS = [
     "rule_ids",
 ]
 
-PARTS_COLUMNS = [
-    "DEALER_CODE", "RO_NUMBER", "src_file", "src_line", "op_seq", "part_seq", "SOPT_PART_NUMBER", "SOPT_QTY",
-    "SOPT_EXT_PRICE", "PCAT_CODE", "PCAT_DESC", "RO_WARRANTY_FLAG", "RO_INTERNAL_FLAG", "RO_CUSTPAY_FLAG",
-]
-TECH_COLUMNS = [
-    "DEALER_CODE", "RO_NUMBER", "src_file", "src_line", "op_seq", "tech_seq", "SOT_TECH_ID", "SOT_FULL_NAME",
-    "SOT_BILLED_HRS", "SOT_ACTUAL_HRS", "RO_WARRANTY_FLAG", "RO_INTERNAL_FLAG", "RO_CUSTPAY_FLAG",
-]
-VIN_MASTER_COLUMNS = [
-    "VEH_VIN", "VEH_MAKE", "VEH_MODEL", "VEH_MODEL_YEAR", "DEALER_CODE", "RO_NUMBER", "RO_CLOSE_DATE", "ro_count",
-]
+# Declared schemas of the service targets, in column order.
+_ORDER_KEYS = {"DEALER_CODE": "string", "RO_NUMBER": "string", "src_file": "string", "src_line": "long", "op_seq": "integer"}
+_ORDER_FLAGS = {"RO_WARRANTY_FLAG": "string", "RO_INTERNAL_FLAG": "string", "RO_CUSTPAY_FLAG": "string"}
+
+
+def _declared(types: dict[str, str]) -> T.StructType:
+    schema = T.StructType()
+    for name, kind in types.items():
+        schema.add(name, kind)
+    return schema
+
+
+PARTS_SCHEMA = _declared({
+    **_ORDER_KEYS, "part_seq": "integer", "SOPT_PART_NUMBER": "string", "SOPT_QTY": "double",
+    "SOPT_EXT_PRICE": "decimal(18,2)", "PCAT_CODE": "string", "PCAT_DESC": "string", **_ORDER_FLAGS,
+})
+TECH_SCHEMA = _declared({
+    **_ORDER_KEYS, "tech_seq": "integer", "SOT_TECH_ID": "string", "SOT_FULL_NAME": "string",
+    "SOT_BILLED_HRS": "double", "SOT_ACTUAL_HRS": "double", **_ORDER_FLAGS,
+})
+VIN_MASTER_SCHEMA = _declared({
+    "VEH_VIN": "string", "VEH_MAKE": "string", "VEH_MODEL": "string", "VEH_MODEL_YEAR": "string",
+    "DEALER_CODE": "string", "RO_NUMBER": "string", "RO_CLOSE_DATE": "long", "ro_count": "long",
+})
 
 
 # ---------------------------------------------------------------------------
@@ -222,14 +237,14 @@ def build_ro_parts(orders: DataFrame, part_master: DataFrame, part_category: Dat
     attrs = part_attributes(part_master, part_category).select(
         F.col("PART_NUMBER").alias("SOPT_PART_NUMBER"), "PCAT_CODE", "PCAT_DESC"
     )
-    return lookup(rows, attrs, "SOPT_PART_NUMBER").select(*PARTS_COLUMNS)
+    return apply_schema(lookup(rows, attrs, "SOPT_PART_NUMBER"), PARTS_SCHEMA)
 
 
 def build_ro_technicians(orders: DataFrame) -> DataFrame:
     ops = explode_operations(orders)
     techs = ops.select("*", F.posexplode_outer(_items(F.col("SOT_LIST"))).alias("__pos", "__tech"))
     f = F.split("__tech", ";")
-    return techs.withColumns(
+    rows = techs.withColumns(
         {
             "tech_seq": F.when(F.col("__tech").isNotNull(), F.col("__pos") + 1).cast("int"),
             "SOT_TECH_ID": clean(field(f, 0)),
@@ -237,7 +252,8 @@ def build_ro_technicians(orders: DataFrame) -> DataFrame:
             "SOT_BILLED_HRS": parse_double(clean(field(f, 4))),
             "SOT_ACTUAL_HRS": parse_double(clean(field(f, 5))),
         }
-    ).select(*TECH_COLUMNS)
+    )
+    return apply_schema(rows, TECH_SCHEMA)
 
 
 def build_vin_master(accepted: DataFrame) -> DataFrame:
@@ -246,7 +262,7 @@ def build_vin_master(accepted: DataFrame) -> DataFrame:
         *ARRIVAL_ORDER,
     )
     order = [F.col("RO_CLOSE_DATE"), *[F.col(c) for c in ARRIVAL_ORDER]]
-    return pick_per_key(slim, ["VEH_VIN"], order, largest=True, count_as="ro_count").select(*VIN_MASTER_COLUMNS)
+    return apply_schema(pick_per_key(slim, ["VEH_VIN"], order, largest=True, count_as="ro_count"), VIN_MASTER_SCHEMA)
 
 
 def full_service_status(feed: DataFrame, dealer_master: DataFrame, ro_history: DataFrame) -> DataFrame:
