@@ -49,7 +49,9 @@ def read_batches(spark: SparkSession, root: str, schema: str, before: int | None
     """Union of the per-batch folders under ``root`` (only batches before ``before`` if given)."""
     try:
         df = spark.read.schema(f"{schema}, batch_id long").parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return df if before is None else df.filter(F.col("batch_id") < before)
 
@@ -126,36 +128,48 @@ def invoice_stream_output(spark: SparkSession, sink_dir: str) -> DataFrame:
 # Dealer daily invoice totals
 
 
-TOTALS_SCHEMA = "DLR_CODE string, delivery_day date, lines long, net_price decimal(28,2), last_day date"
+TOTALS_SCHEMA = "DLR_CODE string, delivery_day date, lines long, net_price decimal(28,2), finished boolean"
+
+
+def _daily_sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("DLR_CODE", "delivery_day").agg(
+        F.sum("lines").alias("lines"), F.sum("net_price").cast("decimal(28,2)").alias("net_price")
+    )
 
 
 def dealer_daily_totals_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str) -> None:
-    """Per-batch partial totals of invoice lines and net price per dealer and delivery day."""
+    """Totals of invoice lines and net price per dealer and delivery day, each day's once it is finished.
+
+    A day is finished when a later one has arrived.  Each batch reads only the unfinished totals that
+    the batch before it wrote, so its work doesn't grow with the stream.  Lines that arrive after
+    their day was finished are written as a further row of that day.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
+        parts = batch.select(
             clean("DLR_CODE").alias("DLR_CODE"), timestamp_to_utc_date("file_ts").alias("delivery_day"),
-            parse_decimal(clean("ITM_NET_PRICE")).alias("price"),
-        )
-        partial = rows.groupBy("DLR_CODE", "delivery_day").agg(
-            F.count(F.lit(1)).alias("lines"), F.sum("price").cast("decimal(28,2)").alias("net_price")
+            F.lit(1).cast("long").alias("lines"), parse_decimal(clean("ITM_NET_PRICE")).cast("decimal(28,2)").alias("net_price"),
         )
-        last = rows.agg(F.max("delivery_day").alias("last_day"))
-        partial.crossJoin(last).write.mode("overwrite").parquet(_batch_dir(sink_dir, batch_id))
+        earlier = read_batches(spark, sink_dir, TOTALS_SCHEMA)
+        if earlier is not None:
+            unfinished = earlier.filter((F.col("batch_id") == batch_id - 1) & ~F.col("finished"))
+            parts = _daily_sums(parts).unionByName(unfinished.drop("batch_id", "finished"))
+        latest = parts.agg(F.max("delivery_day").alias("latest"))
+        finished = F.coalesce(F.col("delivery_day") < F.col("latest"), F.lit(False))
+        totals = _daily_sums(parts).crossJoin(latest).withColumn("finished", finished).drop("latest")
+        totals.write.mode("overwrite").parquet(_batch_dir(sink_dir, batch_id))
 
     run_batches(read_feed_stream(spark, source_dir, "invoice_feed"), checkpoint, handle)
 
 
 def dealer_daily_totals(spark: SparkSession, sink_dir: str, final_only: bool = False) -> DataFrame:
-    """Totals so far; with ``final_only`` just the days before the latest delivery day seen."""
+    """Totals of all days; with ``final_only`` just those of finished days."""
     parts = read_batches(spark, sink_dir, TOTALS_SCHEMA)
-    totals = parts.groupBy("DLR_CODE", "delivery_day").agg(
-        F.sum("lines").alias("lines"), F.sum("net_price").cast("decimal(28,2)").alias("net_price")
-    )
-    if final_only:
-        latest = parts.agg(F.max("last_day").alias("__last"))
-        totals = totals.crossJoin(latest).filter(F.col("delivery_day") < F.col("__last")).drop("__last")
-    return totals
+    counted = F.col("finished")
+    if not final_only:
+        newest = parts.agg(F.max("batch_id").alias("newest"))
+        parts, counted = parts.crossJoin(newest), counted | (F.col("batch_id") == F.col("newest"))
+    return _daily_sums(parts.filter(counted))
 
 
 # ---------------------------------------------------------------------------
