@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from dealerflow.checkpoint import cut
 from dealerflow.functions.parse import parse_decimal, timestamp_to_utc_date
 from dealerflow.functions.text import clean
 from dealerflow.operators.lookup import match_earlier
@@ -86,7 +87,7 @@ def invoice_verdict_stream(
     seen_root = f"{sink_dir}/_seen"
     rows_root = f"{sink_dir}/rows"
     names = inv.dealer_names(dealer_master)
-    history = inv.comparable_lines(invoice_history)
+    history = cut(inv.comparable_lines(invoice_history))  # aggregated once, not in every batch
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = cleaned_feed(batch, "invoice_feed")
