@@ -42,6 +42,20 @@ def test_scores(spark, monkeypatch):
     assert bits[300] == bits[301] == 0 and bits[302] < 1 and bits[304] == bits[7]
 
 
+def test_long_contexts_stay_apart_in_many_texts(spark, monkeypatch):
+    rng = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    # Made-up words in which four characters decide the fifth: far more contexts than a small fixed table holds.
+    words = ["".join(rng.choice(letters) for _ in range(5)) for _ in range(150_000)]
+    texts = [" ".join(words[i::500]) for i in range(500)]
+    docs = spark.createDataFrame([(k * 500 + i, t) for k in range(3) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    rows = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") >= 500).collect()}
+    bits = [-rows[i] * math.log2(10) / len(texts[i]) for i in range(500)]
+    assert np.mean(bits) < 3.3
+    monkeypatch.setattr("dealerflow.llm.language_model.FREQUENT_KEYS", 1000)  # most keys meet their probabilities in the join
+    assert {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") >= 500).collect()} == pytest.approx(rows)
+
+
 def test_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row, = score_texts(docs, F.lit(False)).collect()
