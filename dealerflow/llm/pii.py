@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dealerflow.checkpoint import cut
 
-MOST_DRAWS = 40
+FRUITLESS = 40  # draws in a row that settle nothing: a format of fixed length has run out
 
 #: Titles by gender, with the names that may follow them, by script.
 TITLES = {
@@ -87,7 +87,7 @@ def surrogate(entity: Column, kind: Column, gender: Column, draw: Column, key: s
         )
 
     rewritten = lambda text: F.array_join(F.transform(F.split(text, "(?!^)(?!$)"), character), "")
-    longer = F.when(draw > 0, F.concat(F.lit("."), F.substring(stream, 200, 4))).otherwise("")  # room for short addresses
+    longer = F.when(draw > 0, F.concat(F.lit("."), F.substring(stream, F.lit(190), draw + 3))).otherwise("")  # room for short addresses
     address = F.concat(rewritten(F.substring_index(entity, "@", 1)), longer, F.lit("@"), F.lit("mail"), _number(stream, 60, 1000).cast("string"), F.lit(".example.org"))
     country = F.regexp_extract(entity, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
     octets = F.concat_ws(".", *[_number(stream, i, 254) + 1 for i in range(4)])
@@ -96,9 +96,10 @@ def surrogate(entity: Column, kind: Column, gender: Column, draw: Column, key: s
         given = F.lit("")
         for g in TITLES:
             given = F.when(gender == f"{g} name", _pick(stream, 0, NAMES[g, script])).otherwise(given)
-        family = F.initcap(F.concat(*[_pick(stream, i, SYLLABLES[script]) for i in (1, 2, 3)], F.when(draw > 0, _pick(stream, 4, SYLLABLES[script])).otherwise("")))
+        # Each draw adds a syllable, so there are always enough names.
+        family = F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), draw + 3), lambda i: _pick(stream, i, SYLLABLES[script])), ""))
         parts = F.size(F.split(entity, " "))
-        middle = F.when(parts > 2, F.concat(_pick(stream, 5, NAMES["any", script]), F.lit(" "))).otherwise("")
+        middle = F.when(parts > 2, F.concat(_pick(stream, 61, NAMES["any", script]), F.lit(" "))).otherwise("")
         return F.when(parts == 1, family).otherwise(F.concat(given, F.lit(" "), middle, family))
 
     return (
@@ -118,14 +119,17 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     drawn = lambda rows: cut(rows.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), F.col("gender"), F.col("draw"), key)))
     now = drawn(entities.select("entity", "gender", kind.alias("kind"), F.lit(0).alias("draw")))
     taken = cut(entities.select(F.lower("entity").alias("low")).distinct())
-    for _ in range(MOST_DRAWS):
+    least, fruitless = None, 0
+    while fruitless < FRUITLESS:
         owners = now.groupBy(F.lower("surrogate").alias("low")).agg(F.min(F.lower("entity")).alias("owner"), F.max(F.lower("entity")).alias("last"))
         clash = cut(
             owners.join(taken.withColumn("real", F.lit(True)), "low", "left").filter("owner < last or real")
             .select("low", F.when(F.col("real").isNull(), F.col("owner")).alias("owner"))
         )
-        if clash.isEmpty():
+        left = clash.count()
+        if not left:
             return now.select("entity", "surrogate")
+        least, fruitless = (left, 0) if least is None or left < least else (least, fruitless + 1)
         again = now.join(clash, F.lower("surrogate") == F.col("low"), "left")
         loses = F.col("low").isNotNull() & ~F.lower("entity").eqNullSafe(F.col("owner"))
         now = drawn(again.select("entity", "gender", "kind", (F.col("draw") + loses.cast("int")).alias("draw")))

@@ -53,3 +53,10 @@ def test_surrogates_keep_format_coreference_and_distinctness(spark):
     assert len(set(numbers)) == 40 and not set(numbers) & set(phones)
     assert len(set(out[9].text.split())) == 4
     assert replace_personal_data(docs.limit(0), "secret").count() == 0
+
+
+def test_surrogate_names_never_run_out(spark, monkeypatch):
+    monkeypatch.setattr("dealerflow.llm.pii.SYLLABLES", {"Latin": ["ba", "den"], "Cyrillic": ["ба", "ве"]})
+    names = [f"{a}{b}son" for a in "BCDFGHKL" for b in "aeiouy"]
+    docs = spark.createDataFrame([(i, f"Mr {n}") for i, n in enumerate(names)], "doc_id long, text string")
+    assert len({r.text for r in replace_personal_data(docs, "secret").collect()} - {f"Mr {n}" for n in names}) == len(names)
