@@ -1,7 +1,9 @@
 """Personal data replaced by surrogates of the same kind and format.
 
 Entities are e-mail addresses, phone numbers, card and account numbers, national ids, IP addresses,
-access tokens, and names after a title.  A surrogate follows from a secret key and the entity, so an
+access tokens, and names of people whom the text names with a title.  Each part of such a name is an
+entity of its own, replaced wherever it stands in that text, with or without title, other parts or a
+possessive ending.  A surrogate follows from a secret key and the entity, so an
 entity gets the same one everywhere (coreference).  Digits stay digits and letters stay
 letters; a title's gender and the script decide which names may stand in for a name.  All entities of
 the corpus are compared: where two would share a surrogate, or a surrogate is itself an
@@ -36,7 +38,7 @@ NAMES = {
 SYLLABLES = {"Latin": ["ba", "den", "fi", "gor", "hal", "ka", "lin", "mo", "ner", "pa", "ros", "sel", "ta", "ver", "wi", "zan"],
              "Cyrillic": ["ба", "ве", "гор", "дан", "зи", "ка", "лен", "мо", "не", "пет", "ро", "са", "тим", "фе", "хол", "ша"]}
 
-_NAME = r"(?:\p{Lu}[\p{L}'’-]+)(?: \p{Lu}[\p{L}'’-]+){0,2}"
+_PART = r"\p{Lu}(?:\p{L}|-(?=\p{L})|['’](?=\p{L})(?!s(?!\p{L})))+"  # without a possessive ending
 #: Kinds in the order in which they are tried at each place.
 KINDS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -46,17 +48,18 @@ KINDS = {
     "ip": r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\p{N})",
     "phone": r"(?<!\p{N})(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\p{N})|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,5}(?!\p{N})",
     "national id": r"(?<![\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{N}-])",
-    **{f"{gender} name": rf"(?<=(?<!\p{{L}})(?:{titles})\.? ){_NAME}" for gender, titles in TITLES.items()},
 }
 PATTERN = "|".join(KINDS.values())
+TITLED = {gender: rf"(?<=(?<!\p{{L}})(?:{titles})\.? ){_PART}(?: {_PART}){{0,2}}" for gender, titles in TITLES.items()}
+_TITLE = r"(?<!\p{L})(?:" + "|".join(TITLES.values()) + r")\.? \p{Lu}"
 #: Every entity holds one of these or follows it; most texts hold none and skip the costly pattern.
-HINT = r"[0-9@]|[a-fA-F]{32}|AKIA|ASIA|(?:sk|pk|ghp|xoxb)[-_]|(?<!\p{L})(?:" + "|".join(TITLES.values()) + r")\.? \p{Lu}"
+HINT = r"[0-9@]|[a-fA-F]{32}|AKIA|ASIA|(?:sk|pk|ghp|xoxb)[-_]|" + _TITLE
 
 
 def kind_of(kind_text: Column) -> Column:
     """Kind of an entity other than a name, by its format alone."""
     out = F.lit("name")
-    for kind, pattern in reversed([(k, p) for k, p in KINDS.items() if not k.endswith("name")]):
+    for kind, pattern in reversed(KINDS.items()):
         out = F.when(kind_text.rlike(f"^(?:{pattern})$"), kind).otherwise(out)
     return out
 
@@ -93,14 +96,12 @@ def surrogate(entity: Column, kind: Column, gender: Column, draw: Column, key: s
     octets = F.concat_ws(".", *[_number(stream, i, 254) + 1 for i in range(4)])
 
     def name(script: str) -> Column:
-        given = F.lit("")
-        for g in TITLES:
-            given = F.when(gender == f"{g} name", _pick(stream, 0, NAMES[g, script])).otherwise(given)
         # Each draw adds a syllable, so there are always enough names.
-        family = F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), draw + 3), lambda i: _pick(stream, i, SYLLABLES[script])), ""))
-        parts = F.size(F.split(entity, " "))
-        middle = F.when(parts > 2, F.concat(_pick(stream, 61, NAMES["any", script]), F.lit(" "))).otherwise("")
-        return F.when(parts == 1, family).otherwise(F.concat(given, F.lit(" "), middle, family))
+        syllables = lambda n: F.array_join(F.transform(F.sequence(F.lit(1), n), lambda i: _pick(stream, i, SYLLABLES[script])), "")
+        out = F.initcap(syllables(draw + 3))
+        for g in TITLES:
+            out = F.when(gender == f"{g} name", F.concat(_pick(stream, 0, NAMES[g, script]), F.when(draw > 0, syllables(draw)).otherwise(""))).otherwise(out)
+        return out
 
     return (
         F.when(kind == "email", address).when(kind == "ip", octets)
@@ -136,25 +137,42 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     raise ValueError("some entities have too few possible surrogates")
 
 
+def _people() -> Column:
+    """Parts of the names after a title in ``text``; all but the last part of a name are given names of the title's gender."""
+    def parts(gender: str) -> Column:
+        def of_name(name: Column) -> Column:
+            words = F.split(name, " ")
+            return F.transform(words, lambda word, i: F.struct(word.alias("entity"), F.when(i < F.size(words) - 1, f"{gender} name").otherwise("family name").alias("gender")))
+
+        return F.flatten(F.transform(F.regexp_extract_all("text", F.lit(TITLED[gender]), 0), of_name))
+
+    return F.when(F.col("text").rlike(_TITLE), F.array_distinct(F.concat(*map(parts, TITLES)))).otherwise(F.array().cast("array<struct<entity:string,gender:string>>"))
+
+
+def _pattern() -> Column:
+    """Pattern of all entities of a text, given its ``people``."""
+    part = F.concat(F.lit("(?:"), F.array_join(F.reverse(F.array_sort(F.array_distinct("people.entity"))), "|"), F.lit(r")(?![\p{L}\p{N}])"))  # longer ones first
+    return F.when(F.size("people") > 0, F.concat(F.lit(PATTERN + r"|(?<![\p{L}\p{N}])"), part, F.lit("(?: "), part, F.lit("){0,2}"))).otherwise(PATTERN)
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Every row of ``docs`` (``doc_id``, ``text``) with its personal data replaced.
 
     Returns ``doc_id``, ``text`` and ``n_replaced``.  A null text stays null.  Whoever knows ``key`` can
     recompute surrogates, so it must be kept like a password.
     """
-    found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(PATTERN), 0)).otherwise(F.array().cast("array<string>"))
-    rows = docs.select("doc_id", "text", found.alias("found"))
+    found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", _pattern(), 0)).otherwise(F.array().cast("array<string>"))
+    rows = docs.select("doc_id", "text", _people().alias("people")).withColumn("found", found)
     private = cut(rows.filter("size(found) > 0").withColumn("digest", F.sha2("text", 256)))
-    gender = F.lit("any name")
-    for name in ("male", "female"):
-        gender = F.when(F.exists(F.regexp_extract_all("text", F.lit(KINDS[f"{name} name"]), 0), lambda x: x == F.col("entity")), f"{name} name").otherwise(gender)
-    mentions = private.select("digest", "text", F.explode(F.array_distinct("found")).alias("entity"))
-    mentions = cut(mentions.select("digest", "entity", F.when(kind_of(F.col("entity")) == "name", gender).alias("gender")).distinct())
+    others = private.select("digest", F.explode(F.array_distinct("found")).alias("entity"), F.lit(None).cast("string").alias("gender"))
+    mentions = others.filter(kind_of(F.col("entity")) != "name").unionAll(private.select("digest", F.inline("people")))
+    mentions = cut(mentions.distinct())
     table = surrogates(mentions.groupBy("entity").agg(F.max("gender").alias("gender")), key)
     maps = cut(mentions.join(cut(table), "entity").groupBy("digest").agg(F.map_from_entries(F.collect_set(F.struct("entity", "surrogate"))).alias("map")))
-    parts = F.split("text", PATTERN, -1)
+    parts = F.split("text", _pattern(), -1)
+    name = lambda found: F.array_join(F.transform(F.split(found, " "), lambda part: F.element_at("map", part)), " ")
     joined = F.concat(
-        F.array_join(F.zip_with(F.slice("parts", 1, F.size("found")), "found", lambda a, b: F.concat(a, F.element_at("map", b))), ""), F.element_at("parts", -1)
+        F.array_join(F.zip_with(F.slice("parts", 1, F.size("found")), "found", lambda a, b: F.concat(a, F.coalesce(F.element_at("map", b), name(b)))), ""), F.element_at("parts", -1)
     )
     replaced = private.join(maps, "digest").withColumn("parts", parts).select("doc_id", joined.alias("text"), F.size("found").alias("n_replaced"))
     clean = rows.filter("text is null or size(found) = 0").select("doc_id", "text", F.lit(0).alias("n_replaced"))

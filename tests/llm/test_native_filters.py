@@ -60,3 +60,14 @@ def test_surrogate_names_never_run_out(spark, monkeypatch):
     names = [f"{a}{b}son" for a in "BCDFGHKL" for b in "aeiouy"]
     docs = spark.createDataFrame([(i, f"Mr {n}") for i, n in enumerate(names)], "doc_id long, text string")
     assert len({r.text for r in replace_personal_data(docs, "secret").collect()} - {f"Mr {n}" for n in names}) == len(names)
+
+
+def test_all_mentions_of_a_person_get_the_same_surrogate(spark):
+    texts = ["Dr Alice Brown left. Alice Brown said: Brown's car, Browning.", "Mr John Smith, Mr Smith and Mr Smith’s dog; Mr O'Neil-Smithson's cat", "Brown bread, no person"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r for r in replace_personal_data(docs, "secret").collect()}
+    alice = re.fullmatch(r"Dr (\w+) (\w+) left\. \1 \2 said: \2's car, Browning\.", out[0].text)
+    assert alice and not {"Alice", "Brown"} & set(alice.groups()) and out[0].n_replaced == 3
+    john = re.fullmatch(r"Mr (\w+) (\w+), Mr \2 and Mr \2’s dog; Mr (\w+)'s cat", out[1].text)
+    assert john and not {"John", "Smith"} & set(john.groups())
+    assert out[2].text == texts[2]
