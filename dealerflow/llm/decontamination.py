@@ -1,11 +1,13 @@
 """Benchmark decontamination with spaced seeds.
 
-A seed is a stretch of ``SPAN`` words of which a mask ignores some, so texts that differ only in
-ignored words still share the seed's hash.  The masks leave out one third of the stretch each:
-any change within one third leaves a mask that matches.  Around every seed that a document shares
+A seed is a stretch of words of which a mask ignores some, so texts that differ only in
+ignored words still share the seed's hash.  Around every seed that a document shares
 with a benchmark item, the two are laid side by side; the document is contaminated if some
 ``WINDOW`` consecutive words of the item (or all of a shorter one) are there with at most
-``MISMATCHES`` substituted.
+``MISMATCHES`` substituted.  Items of fewer than ``PARTS`` words must be there unchanged.
+
+Whichever words of such an overlap are substituted, a seed remains: ``MASKS`` over ``SPAN`` words, moved along the
+``WINDOW``, avoid any two; a shorter item has a mask for each choice of its parts that can stay unchanged.
 
 The benchmark is the query set: its seeds go to the tasks in blocks of bounded size, and each
 block meets every document once.  Documents are never shuffled.
@@ -14,6 +16,7 @@ block meets every document once.  Documents are never shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,46 +26,59 @@ from pyspark.sql import functions as F
 from dealerflow.llm.words import mixed, slices, words_of
 
 SPAN = 9
-MASKS = ((3, 4, 5, 6, 7, 8), (0, 1, 2, 6, 7, 8), (0, 1, 2, 3, 4, 5))
+MASKS = ((3, 4, 5, 6, 7, 8), (0, 1, 2, 6, 7, 8), (0, 1, 2, 3, 4, 5), (0, 2, 3, 6, 7, 8))
 WINDOW = 13
 MISMATCHES = 2
+PARTS = MISMATCHES + 3
 BLOCK_CHARS = 8 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _masks(words: int) -> tuple[tuple[int, ...], ...]:
+    """The masks for items of so many words."""
+    if words >= WINDOW:
+        return MASKS
+    if words < PARTS:
+        return (tuple(range(words)),)
+    parts = np.array_split(np.arange(words), PARTS)
+    return tuple(tuple(np.concatenate(kept).tolist()) for kept in combinations(parts, PARTS - MISMATCHES))
+
+
 def _seeds(hashes: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
-    """Seed hash for each start of ``SPAN`` words."""
-    n = len(hashes) - SPAN + 1
-    out = np.zeros(max(n, 0), np.uint64)
-    for k in mask if n > 0 else ():
+    """Seed hash for each word from which the whole mask fits."""
+    n = max(len(hashes) - mask[-1], 0)
+    out = np.zeros(n, np.uint64)
+    for k in mask if n else ():
         out = out * _FACTOR + hashes[k : k + n]
     return mixed(out)
 
 
 class Benchmark:
-    """Words and seeds of a block of benchmark items; items of fewer than ``SPAN`` words have no seeds."""
+    """Words and seeds of a block of benchmark items."""
 
     def __init__(self, ids: list[int], texts: list[str]) -> None:
         words = words_of(pa.array(texts, pa.string()), fold_case=True)
         self.ids, self.hashes, self.first = np.array(ids, np.int64), words.hashes, words.first
         self.item = words.doc
+        size = np.diff(words.first)
         inside = np.arange(len(self.hashes)) + SPAN <= words.first[1:][self.item]
         self.tables = []
-        for mask in MASKS:
-            at = np.flatnonzero(inside[: max(0, len(self.hashes) - SPAN + 1)])
-            seeds = _seeds(self.hashes, mask)[at]
-            order = np.argsort(seeds, kind="stable")
-            self.tables.append((seeds[order], at[order]))
+        for n in np.unique(np.minimum(size[size > 0], WINDOW)).tolist():
+            at = words.first[:-1][size == n] if n < WINDOW else np.flatnonzero(inside & (size[self.item] >= WINDOW))
+            for mask in _masks(n):
+                seeds = _seeds(self.hashes, mask)[at]
+                order = np.argsort(seeds, kind="stable")
+                self.tables.append((mask, seeds[order], at[order]))
 
     def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Contaminated texts: number of the text, item id, words of the item that match, first word of the overlap."""
         words = words_of(texts, fold_case=True)
         owner = words.doc
-        places, items = [], []
-        for mask, (seeds, at) in zip(MASKS, self.tables):
+        places, items = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for mask, seeds, at in self.tables:
             own = _seeds(words.hashes, mask)
             low = np.searchsorted(seeds, own)
-            met = np.flatnonzero(seeds[np.minimum(low, len(seeds) - 1)] == own) if len(seeds) else low[:0]
+            met = np.flatnonzero(seeds[np.minimum(low, len(seeds) - 1)] == own)
             many = np.searchsorted(seeds, own[met], "right") - low[met]
             places.append(np.repeat(met, many))
             items.append(at[np.repeat(low[met] - np.cumsum(many) + many, many) + np.arange(many.sum())])
@@ -78,7 +94,7 @@ class Benchmark:
             if len(same) < window:
                 continue
             sums = np.concatenate([[0], np.cumsum(same)])
-            good = np.flatnonzero(sums[window:] - sums[:-window] >= window - MISMATCHES)
+            good = np.flatnonzero(sums[window:] - sums[:-window] >= window - (MISMATCHES if window >= PARTS else 0))
             if len(good):
                 best = (int(same.sum()), -int(a + shift + good[0] - words.first[text]))
                 found[text, item] = max(found.get((text, item), best), best)

@@ -4,11 +4,13 @@ All texts are made up for these tests.
 """
 
 import random
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from dealerflow.llm.decontamination import MISMATCHES, WINDOW, contaminated, drop_contaminated
+from dealerflow.llm.decontamination import MISMATCHES, WINDOW, Benchmark, contaminated, drop_contaminated
 from dealerflow.llm.quality import keep_good, labelled_sample, score_quality, train
 
 SCHEMA = "doc_id long, text string, item_id string, label string"
@@ -41,11 +43,11 @@ def test_without_labels_every_text_stays(spark):
 def overlapping():
     rng = random.Random(2)
     word = lambda: f"w{rng.randrange(5000)}"
-    items = {i: [word() for _ in range(n)] for i, n in enumerate([30, 30, 13, 9, 5, 0])}
+    items = {i: [word() for _ in range(n)] for i, n in enumerate([30, 30, 13, 9, 5, 0, 12, 3])}
     docs = {}
     for i in range(120):
         text = [word() for _ in range(rng.randrange(60))]
-        item = items[i % 6]
+        item = items[i % 8]
         a = rng.randrange(max(1, len(item) - 10))
         part = item[a : a + rng.randrange(5, 30)]
         for _ in range(rng.randrange(4)):
@@ -58,24 +60,29 @@ def overlapping():
 
 def test_overlaps_match_brute_force(spark, overlapping):
     items, docs = overlapping
-    expected, certain = set(), set()
+    expected = set()
     for d, text in docs.items():
         for i, item in items.items():
             n = min(WINDOW, len(item))
-            for a in range(len(item) - n + 1):
-                for b in range(len(text) - n + 1) if n >= 9 else ():
+            for a in range(len(item) - n + 1 if n else 0):
+                for b in range(len(text) - n + 1):
                     same = [x == y for x, y in zip(item[a : a + n], text[b : b + n])]
-                    if sum(same) >= n - MISMATCHES:
+                    if sum(same) >= n - (MISMATCHES if n >= 5 else 0):
                         expected.add((d, i))
-                        # A stretch of nine words with at most one substitution always shares a seed.
-                        if any(sum(same[k : k + 9]) >= 8 for k in range(n - 8)):
-                            certain.add((d, i))
     rows = [(d, " ".join(t).upper() if d % 2 else "\n".join(t), "x", "y") for d, t in docs.items()] + [(900, None, "x", "y"), (901, "", "x", "y")]
     table = spark.createDataFrame(rows, SCHEMA)
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()] + [(77, None), (None, "a b")], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in contaminated(table, benchmark).collect()}
-    assert certain <= got <= expected and len(certain) > 20
+    assert got == expected and len(expected) > 20
     clean = drop_contaminated(table, benchmark)
     assert clean.columns == table.columns
     assert {r.doc_id for r in clean.collect()} == {r[0] for r in rows} - {d for d, _ in got}
     assert contaminated(table, benchmark.limit(0)).count() == contaminated(table.limit(0), benchmark).count() == 0
+
+
+@pytest.mark.parametrize("n", [5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 20])
+def test_any_two_words_may_be_substituted(n):
+    item = [f"w{i}" for i in range(n)]
+    block = Benchmark([1], [" ".join(item)])
+    texts = ["before " + " ".join("x" if i in pair else w for i, w in enumerate(item)) + " after" for pair in combinations(range(n), 2)]
+    assert block.hits(pa.array(texts))[0].tolist() == list(range(len(texts)))
