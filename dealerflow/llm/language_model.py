@@ -20,6 +20,7 @@ others meet their probabilities and counts in a join.  The baseline adds the smo
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -272,8 +273,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Language-model scores of every row of ``docs`` (``doc_id``, ``text``), learnt from the rows where ``learn`` is true.
 
     Returns ``doc_id``, ``n_tokens`` (words, A-Z as a-z, and one end), ``n_known`` (tokens seen in
-    training), ``train_tokens``, ``base_score`` (sum of log10 of (count + 1) / (tokens + distinct tokens + 1))
-    and ``score`` (the mixed model's log10 probability of the text's bytes).  A null text counts as empty.
+    training), ``train_tokens``, ``base_score`` (sum of log10 of (count + 1) / (tokens + distinct tokens + 1)),
+    ``score`` (the mixed model's log10 probability of the text's bytes), ``n_bytes`` and ``bits_per_byte``
+    (the same probability as code length, 0 for an empty text).  A null text counts as empty.
     """
     spark = docs.sparkSession
     training = docs.filter(learn).select("text")
@@ -310,9 +312,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 rare, times = np.unique(own[~known], return_counts=True)
                 rows.append((len(own), int(known.sum()), float(np.log10(n[place[known]] + 1.0).sum()), log10, rare, times))
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            yield pa.record_batch([part.column("doc_id"), *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)), *rare_keys], names)
+            yield pa.record_batch([part.column("doc_id"), *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)), *rare_keys, pa.array(np.bincount(text, many, len(part)).astype(np.int64))], names)
 
-    schema = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>, times array<long>, rare_keys array<long>, key_times array<long>"
+    schema = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>, times array<long>, rare_keys array<long>, key_times array<long>, n_bytes long"
     names = [column.split()[0] for column in schema.split(", ")]
     scored = cut(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("row", F.col("x.rare").alias("token"), F.col("x.times").alias("times"))
@@ -323,8 +325,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     return scored.join(rest, "row", "left").join(more_score, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * share).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
-    )
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"), "n_bytes",
+    ).withColumn("bits_per_byte", F.when(F.col("n_bytes") > 0, F.col("score") * -math.log2(10) / F.col("n_bytes")).otherwise(0.0))
 
 
 def _fold(doc_id: Column) -> Column:
@@ -336,4 +338,4 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.coalesce(_fold(F.col("doc_id")) == 2, F.lit(False))
     scores = score_texts(docs, ~held_out)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte")

@@ -38,6 +38,7 @@ def test_scores(spark, monkeypatch):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[x] > 0 for x in own), total)
         assert r.base_score == pytest.approx(sum(math.log10((counts[x] + 1) / (total + len(counts) + 1)) for x in own))
     bits = {r.doc_id: -r.score * math.log2(10) / max(1, len((texts[r.doc_id] or "").encode())) for r in rows}
+    assert all(r.n_bytes == len((texts[r.doc_id] or "").encode()) and r.bits_per_byte == pytest.approx(bits[r.doc_id]) for r in rows)
     assert np.mean([bits[i] for i in range(250, 300)]) < 3 < 6 < bits[303]
     assert bits[300] == bits[301] == 0 and bits[302] < 1 and bits[304] == bits[7]
 
