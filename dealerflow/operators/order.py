@@ -60,11 +60,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], count_as: str | None = No
     return pick_per_key(df, keys, [F.col(c) for c in ARRIVAL_ORDER], largest=True, count_as=count_as)
 
 
-def content_key(columns: Sequence[str]) -> list[Column]:
-    """A 128-bit digest of the listed columns as two 64-bit hashes; equal values (nulls equal) give
-    equal keys.  Fixed-width, so grouping and joining on it stay cheap."""
-    cols = [F.col(c) for c in columns]
-    return [F.xxhash64(*cols).alias("__h1"), F.xxhash64(F.lit("\u0001"), *cols).alias("__h2")]
+def content_key(columns: Sequence[str], names: tuple[str, str] = ("__h1", "__h2")) -> list[Column]:
+    """A 128-bit digest of the listed columns as two 64-bit hashes.
+
+    Equal values give equal keys, nulls counting as equal.  Spark's hash skips nulls, so each column
+    is hashed together with whether it is null; a value that moved to the next column then gives
+    another key.  Fixed-width, so grouping and joining on it stay cheap.
+    """
+    cols = [part for c in columns for part in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(*cols).alias(names[0]), F.xxhash64(F.lit("\u0001"), *cols).alias(names[1])]
 
 
 def mark_copies(

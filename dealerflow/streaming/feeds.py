@@ -11,9 +11,9 @@ per-batch folders, and a batch only reads the state of earlier batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -21,7 +21,7 @@ from dealerflow.checkpoint import cut
 from dealerflow.functions.parse import parse_decimal, timestamp_to_utc_date
 from dealerflow.functions.text import clean
 from dealerflow.operators.lookup import match_earlier
-from dealerflow.operators.order import mark_copies
+from dealerflow.operators.order import content_key, mark_copies
 from dealerflow.plans import invoice as inv
 from dealerflow.plans.common import RUN_TIME_MS, cleaned_feed
 from dealerflow.sources.tables import ARRIVAL_ORDER, FEED_COLUMNS, SCHEMAS
@@ -57,12 +57,7 @@ def read_batches(spark: SparkSession, root: str, schema: str, before: int | None
     return df if before is None else df.filter(F.col("batch_id") < before)
 
 
-def content_hash(columns: Sequence[str]) -> list[Column]:
-    """Two independent 64-bit hashes of the listed columns (nulls equal)."""
-    cols = [F.col(c) for c in columns]
-    return [F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("\u0001"), *cols).alias("h2")]
-
-
+SEEN_KEY = ("h1", "h2")
 SEEN_SCHEMA = "h1 long, h2 long"
 
 
@@ -91,7 +86,7 @@ def invoice_verdict_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = cleaned_feed(batch, "invoice_feed")
-        keyed = cleaned.select("*", *content_hash(FEED_COLUMNS["invoice_feed"]))
+        keyed = cleaned.select("*", *content_key(FEED_COLUMNS["invoice_feed"], SEEN_KEY))
         seen = read_batches(spark, seen_root, SEEN_SCHEMA, before=batch_id)
         if seen is not None:
             old = seen.select("h1", "h2").distinct().withColumn("__old", F.lit(True))
@@ -229,7 +224,7 @@ def sales_dedup_stream(spark: SparkSession, source_dir: str, sink_dir: str, chec
     raw_cols = list(FEED_COLUMNS["vehicle_sales_feed"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.select("*", *content_hash(raw_cols))
+        keyed = batch.select("*", *content_key(raw_cols, SEEN_KEY))
         ordered = keyed.select(
             "h1", "h2", F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("__a"), "src_file", "src_line",
             "DLR_CODE", "DEAL_NUMBER", "VIN",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealerflow.operators.graph import connected_components
 from dealerflow.operators.lookup import dealer_names, lookup, match_earlier
-from dealerflow.operators.order import latest_per_key, mark_copies, pick_per_key
+from dealerflow.operators.order import content_key, latest_per_key, mark_copies, pick_per_key
 from dealerflow.operators.rules import NOTE, SET, Rule, apply_rules
 
 T0 = datetime(2024, 1, 1)
@@ -41,6 +41,14 @@ def test_mark_copies_identical_first_rows_give_one_original(spark):
     assert sorted(r.IsDuplicate for r in out) == ["N", "Y", "Y", "Y", "Y"]
 
 
+def test_a_value_moved_to_the_next_column_makes_no_copy(spark):
+    rows = [("LEE", None, "f", 1, T0), (None, "LEE", "f", 2, T0), (None, None, "f", 3, T0), ("LEE", None, "f", 4, T0)]
+    out = mark_copies(feed(spark, rows), ["a", "b"]).collect()
+    assert {r.src_line: r.IsDuplicate for r in out} == {1: "N", 2: "N", 3: "N", 4: "Y"}
+    keys = feed(spark, rows).select(*content_key(["a", "b"])).distinct()
+    assert keys.count() == 3  # streams recognise content by the same key
+
+
 def test_mark_copies_handles_a_hot_group(spark):
     df = spark.range(20000).select(
         F.lit("hot").alias("a"), F.lit("1").alias("b"), F.lit("f").alias("src_file"),
