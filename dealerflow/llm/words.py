@@ -19,6 +19,8 @@ SPACES = b" \t\n\v\f\r"
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_SPACE = np.isin(np.arange(256, dtype=np.uint8), np.frombuffer(SPACES, np.uint8))
+#: Every byte but A-Z, a-z and those of characters beyond ASCII.
+NOT_LETTERS = ~np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) < 128)
 _EXACT = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _FOLDED = _EXACT.copy()
 _FOLDED[65:91] = _EXACT[97:123]
@@ -101,8 +103,11 @@ def consecutive(x: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
-    """The words of a text column; a null text has none.  ``fold_case`` hashes A-Z as a-z."""
+def words_of(texts: pa.Array, fold_case: bool = False, separators: np.ndarray = _IS_SPACE) -> Words:
+    """The words of a text column; a null text has none.
+
+    ``fold_case`` hashes A-Z as a-z.  ``separators`` tells for each byte whether it ends words.
+    """
     texts = texts.fill_null("").cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
@@ -113,7 +118,7 @@ def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
         return Words(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64), none, none, data, offsets)
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    space = _IS_SPACE[data]
+    space = separators[data]
     opens, closes = edge[:-1].copy(), edge[1:].copy()
     opens[1:] |= space[:-1]
     closes[:-1] |= space[1:]
