@@ -22,7 +22,7 @@ as a new run, leaving the stored run unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ from dealerflow.plans import vehicle_sales as vs
 from dealerflow.operators.order import latest_per_key
 from dealerflow.plans.audits import status_csv_rows
 from dealerflow.plans.common import RUN_TIME_MS, RUN_USER, add_audit
-from dealerflow.sources.files import read_history
+from dealerflow.sources.files import AVRO, read_history
 from dealerflow.sources.tables import SCHEMAS, Tables
 
 AUDIT_COLUMNS = {"CREATED_BY", "CREATED_DATE", "UPDATED_BY", "UPDATED_DATE", "DELETED_BY", "DELETED_DATE"}
@@ -49,10 +49,11 @@ def _path(out: str, *parts: str) -> str:
 class LoadRun:
     """Writes one run's outputs and records each finished output in the manifest."""
 
-    def __init__(self, spark: SparkSession, out: str, run_id: str):
+    def __init__(self, spark: SparkSession, out: str, run_id: str, fmt: str = "parquet"):
         self.spark = spark
         self.out = out
         self.run_id = run_id
+        self.fmt = AVRO if fmt == "avro" else fmt
 
     def manifest(self) -> DataFrame | None:
         try:
@@ -80,21 +81,21 @@ class LoadRun:
         r = earlier.agg(F.max("run_id").alias("r")).collect()[0].r
         return r
 
-    def write(self, kind: str, name: str, df: DataFrame, fmt: str = "parquet") -> int:
+    def write(self, kind: str, name: str, df: DataFrame, fmt: str | None = None) -> int:
         """Write one output of the run (replacing only this run's folder) and record it as finished."""
         path = _path(self.out, kind, name, f"run_id={self.run_id}")
         if fmt == "csv":
             df.write.mode("overwrite").option("header", "false").csv(path)
             rows = self.spark.read.csv(path).count()
         else:
-            df.write.mode("overwrite").parquet(path)
-            rows = self.spark.read.parquet(path).count()
+            df.write.mode("overwrite").format(self.fmt).save(path)
+            rows = self.spark.read.format(self.fmt).load(path).count()
         record = self.spark.createDataFrame([(rows,)], "rows long")
         record.write.mode("overwrite").parquet(_path(self.out, "manifest", f"run_id={self.run_id}", f"output={name}"))
         return rows
 
     def read(self, kind: str, name: str, run_id: str | None = None) -> DataFrame:
-        return self.spark.read.parquet(_path(self.out, kind, name, f"run_id={run_id or self.run_id}"))
+        return self.spark.read.format(self.fmt).load(_path(self.out, kind, name, f"run_id={run_id or self.run_id}"))
 
 
 def run_daily_load(
@@ -106,6 +107,8 @@ def run_daily_load(
     user: str = RUN_USER,
     only: set[str] | None = None,
     replace: bool = False,
+    feeds: Mapping[str, DataFrame] | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Run (or resume) one load and return ``(output, rows)`` for every finished output of the run.
 
@@ -115,9 +118,12 @@ def run_daily_load(
 
     Rows are validated against, and merged into, the targets that the newest earlier run left;
     the first run takes those of ``data_root``, or none where it has none.
+
+    ``feeds`` gives feed tables to load in place of those of ``data_root``.  Status and targets are written as
+    ``fmt``, ``parquet`` or ``avro``; all runs under ``out`` need the same.
     """
-    t = Tables(spark, data_root)
-    run = LoadRun(spark, out, run_id)
+    t = Tables(spark, data_root, feeds)
+    run = LoadRun(spark, out, run_id, fmt)
     done = {} if replace else run.finished()
 
     def earlier(merged: str, table: str) -> DataFrame:
@@ -132,7 +138,7 @@ def run_daily_load(
 
     def step(kind: str, name: str, build: Callable[[], DataFrame]) -> None:
         if name not in done and (only is None or name in only):
-            done[name] = run.write(kind, name, build(), fmt="csv" if kind == "export" else "parquet")
+            done[name] = run.write(kind, name, build(), fmt="csv" if kind == "export" else None)
 
     # Status tables: every source row, with verdicts and audit stamps.
     step("status", "vehicle_sales_status",

@@ -8,6 +8,8 @@ whatever the files claim and lets Spark prune columns at the scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -168,6 +170,11 @@ STORED_STATUS_SCHEMA = T.StructType(
     ]
 )
 
+DELIVERY_LINES_SCHEMA = T.StructType([
+    T.StructField("src_file", T.StringType(), True), T.StructField("src_line", T.LongType(), True),
+    T.StructField("file_ts", T.TimestampType(), True), T.StructField("line", T.StringType(), True),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     **{name: _feed_schema(cols) for name, cols in FEED_COLUMNS.items()},
     "dealer_master": DEALER_MASTER_SCHEMA,
@@ -177,6 +184,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "invoice_history": INVOICE_HISTORY_SCHEMA,
     "ro_history": RO_HISTORY_SCHEMA,
     "stored_status": STORED_STATUS_SCHEMA,
+    "delivery_lines": DELIVERY_LINES_SCHEMA,
 }
 
 
@@ -190,15 +198,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one data folder, each read with its declared schema."""
+    """Lazy access to the tables of one data folder, each read with its declared schema.
+
+    Tables in ``given`` take the place of those of the folder.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, given: Mapping[str, DataFrame] | None = None):
         from dealerflow.session import configure
 
         self.spark = configure(spark)
         self.root = root
+        self.given = given or {}
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
