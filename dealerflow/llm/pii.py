@@ -4,8 +4,9 @@ Entities are e-mail addresses, phone numbers, card and account numbers, national
 access tokens, and names of people whom the text names with a title.  Each part of such a name is an
 entity of its own, replaced wherever it stands in that text, with or without title, other parts or a
 possessive ending.  A surrogate follows from a secret key and the entity, so an
-entity gets the same one everywhere (coreference).  Digits stay digits and letters stay
-letters; a title's gender and the script decide which names may stand in for a name.  All entities of
+entity gets the same one everywhere (coreference); a given name gets one for each gender that titles
+give it.  Digits stay digits and letters stay letters of their script, account numbers keep their country, and check
+digits are right; a title's gender and the script decide which names may stand in for a name.  All entities of
 the corpus are compared: where two would share a surrogate, or a surrogate is itself an
 entity, another is drawn until all differ.
 
@@ -14,6 +15,8 @@ Only texts with entities are shuffled, once.  Everything is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +37,23 @@ NAMES = {
     ("female", "Cyrillic"): ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Тамара"],
     ("male", "Cyrillic"): ["Антон", "Борис", "Виктор", "Иван", "Олег", "Павел", "Роман", "Юрий"],
     ("any", "Cyrillic"): ["Женя", "Валя", "Саша", "Слава"],
+    ("female", "Greek"): ["Άννα", "Ελένη", "Ειρήνη", "Μαρία", "Σοφία"],
+    ("male", "Greek"): ["Αλέξης", "Γιάννης", "Νίκος", "Πέτρος", "Σπύρος"],
+    ("any", "Greek"): ["Αλεξ", "Χρυς"],
 }
 SYLLABLES = {"Latin": ["ba", "den", "fi", "gor", "hal", "ka", "lin", "mo", "ner", "pa", "ros", "sel", "ta", "ver", "wi", "zan"],
-             "Cyrillic": ["ба", "ве", "гор", "дан", "зи", "ка", "лен", "мо", "не", "пет", "ро", "са", "тим", "фе", "хол", "ша"]}
+             "Cyrillic": ["ба", "ве", "гор", "дан", "зи", "ка", "лен", "мо", "не", "пет", "ро", "са", "тим", "фе", "хол", "ша"],
+             "Greek": ["βα", "γα", "δη", "ζω", "θε", "κα", "λι", "μο", "νι", "πα", "ρο", "σα", "τα", "φι", "χα", "ψη"]}
+ALPHABETS = {"Latin": "abcdefghijklmnopqrstuvwxyz", "Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "Greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 
-_PART = r"\p{Lu}(?:\p{L}|-(?=\p{L})|['’](?=\p{L})(?!s(?!\p{L})))+"  # without a possessive ending
+# Repetitions never give back what they matched (++), so words of any length need no stack.
+_PART = r"\p{Lu}(?:\p{L}++|-(?=\p{L})|['’](?=\p{L})(?!s(?!\p{L})))++"  # without a possessive ending
 #: Kinds in the order in which they are tried at each place.
 KINDS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?:\G|(?<![\p{L}\p{N}._%+-]))[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "token": r"(?<![\p{L}\p{N}])(?:[0-9a-fA-F]{32,}|(?:AKIA|ASIA)[A-Z0-9]{16}|(?:sk|pk|ghp|xoxb)[-_][A-Za-z0-9_-]{16,})(?![\p{L}\p{N}])",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "card": r"(?<![\p{N}.])(?:[0-9]{4}[ -]){3}[0-9]{4}(?!\p{N})|(?<![\p{N}.])[0-9]{13,19}(?!\p{N})",
+    "card": r"(?<![\p{N}.])(?:[0-9]{4}[ -]){3}[0-9]{4}(?!\p{N})|(?<![\p{N}.])(?:4[0-9]{12}|[0-9]{14,19})(?!\p{N})",
     "ip": r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\p{N})",
     "phone": r"(?<!\p{N})(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\p{N})|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,5}(?!\p{N})",
     "national id": r"(?<![\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{N}-])",
@@ -74,18 +83,41 @@ def _pick(stream: Column, at: Column | int, values: list[str]) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), _number(stream, at, len(values)) + 1)
 
 
-def surrogate(entity: Column, kind: Column, gender: Column, draw: Column, key: str) -> Column:
-    """The ``draw``-th surrogate of ``entity`` under ``key``."""
-    seed = F.concat_ws("\x00", F.lit(key), F.lower(entity), draw.cast("string"))
-    stream = F.concat(*[F.sha2(F.concat(seed, F.lit(f"\x00{i}")), 256) for i in range(4)])
+def _by_script(text: Column, of: Callable[[str], Column]) -> Column:
+    """``of`` the script of ``text``; other scripts count as Latin."""
+    return F.when(text.rlike(r"\p{IsCyrillic}"), of("Cyrillic")).when(text.rlike(r"\p{IsGreek}"), of("Greek")).otherwise(of("Latin"))
+
+
+def with_card_digit(digits: Column) -> Column:
+    """A card number without its last digit, completed by the check digit (Luhn)."""
+    doubled = lambda d, i: F.when(i % 2 == 1, d).when(d > 4, 2 * d - 9).otherwise(2 * d)
+    values = F.transform(F.split(F.reverse(F.regexp_replace(digits, "[^0-9]", "")), "(?!^)(?!$)"), lambda c, i: doubled(c.cast("int"), i))
+    return F.concat(digits, ((10 - F.aggregate(values, F.lit(0), lambda a, b: a + b) % 10) % 10).cast("string"))
+
+
+def with_account_digits(country: Column, number: Column) -> Column:
+    """An account number with its country and check digits in front (ISO 7064, modulo 97)."""
+    value = lambda c: F.when(c.rlike("[0-9]"), c.try_cast("int")).otherwise(F.ascii(c) - 55)
+    characters = F.split(F.concat(F.regexp_replace(number, " ", ""), country, F.lit("00")), "(?!^)(?!$)")
+    rest = F.aggregate(characters, F.lit(0), lambda a, c: (a * F.when(c.rlike("[0-9]"), 10).otherwise(100) + value(c)) % 97)
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), number)
+
+
+def random_stream(entity: Column, draw: Column, key: str) -> Column:
+    """Hexadecimal digits that follow from ``key``, the entity whatever its case, and the draw."""
+    seed = F.sha2(F.concat_ws("\x00", F.lit(key), F.lower(entity), draw.cast("string")), 256)
+    return F.concat(*[F.sha2(F.concat(seed, F.lit(f"\x00{i}")), 256) for i in range(4)])
+
 
+def surrogate(entity: Column, kind: Column, gender: Column, draw: Column, stream: Column) -> Column:
+    """The ``draw``-th surrogate of ``entity``, chosen by its ``random_stream``."""
     def character(c: Column, i: Column) -> Column:
         letters = lambda alphabet: F.substring(F.lit(alphabet), _number(stream, i, len(alphabet)) + 1, F.lit(1))
         return (
             F.when(c.rlike("[0-9]"), letters("0123456789"))
             .when(c.rlike("[a-f]") & (kind == "token"), letters("abcdef")).when(c.rlike("[A-F]") & (kind == "token"), F.upper(letters("abcdef")))
-            .when(c.rlike(r"\p{IsCyrillic}"), F.when(c == F.lower(c), letters("абвгдежзиклмнопрстуфхцчшэюя")).otherwise(F.upper(letters("абвгдежзиклмнопрстуфхцчшэюя"))))
-            .when(c.rlike(r"\p{Ll}"), letters("abcdefghijklmnopqrstuvwxyz")).when(c.rlike(r"\p{Lu}"), F.upper(letters("abcdefghijklmnopqrstuvwxyz")))
+            .when(c.rlike(r"\p{Ll}"), _by_script(c, lambda script: letters(ALPHABETS[script])))
+            .when(c.rlike(r"\p{Lu}"), F.upper(_by_script(c, lambda script: letters(ALPHABETS[script]))))
             .otherwise(c)
         )
 
@@ -106,18 +138,22 @@ def surrogate(entity: Column, kind: Column, gender: Column, draw: Column, key: s
     return (
         F.when(kind == "email", address).when(kind == "ip", octets)
         .when(kind == "phone", F.concat(country, rewritten(F.expr("substring(entity, length(regexp_extract(entity, '^\\\\+[0-9]{1,3}(?=[ .(-])', 0)) + 1)"))))
-        .when(kind == "name", F.when(entity.rlike(r"\p{IsCyrillic}"), name("Cyrillic")).otherwise(name("Latin")))
+        .when(kind == "name", _by_script(entity, name))
+        .when(kind == "card", with_card_digit(rewritten(F.expr("left(entity, length(entity) - 1)"))))
+        .when(kind == "account", with_account_digits(F.substring(entity, 1, 2), rewritten(F.substring(entity, 5, 99))))
         .otherwise(rewritten(entity))
     )
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """(``entity``, ``surrogate``) for distinct ``entities`` (``entity``, ``gender``), all surrogates different.
+    """Distinct ``entities`` (``entity``, ``gender``) with their ``surrogate``, all different.
 
     Entities that differ only in case get surrogates that differ only in case.
     """
     kind = kind_of(F.col("entity"))
-    drawn = lambda rows: cut(rows.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), F.col("gender"), F.col("draw"), key)))
+    # The stream is a column of its own, so that it is computed once for an entity and not for each of its characters.
+    columns = [F.col(c) for c in ("entity", "kind", "gender", "draw", "stream")]
+    drawn = lambda rows: cut(rows.withColumn("stream", random_stream(F.col("entity"), F.col("draw"), key)).withColumn("surrogate", surrogate(*columns)).drop("stream"))
     now = drawn(entities.select("entity", "gender", kind.alias("kind"), F.lit(0).alias("draw")))
     taken = cut(entities.select(F.lower("entity").alias("low")).distinct())
     least, fruitless = None, 0
@@ -129,7 +165,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
         )
         left = clash.count()
         if not left:
-            return now.select("entity", "surrogate")
+            return now.select("entity", "gender", "surrogate")
         least, fruitless = (left, 0) if least is None or left < least else (least, fruitless + 1)
         again = now.join(clash, F.lower("surrogate") == F.col("low"), "left")
         loses = F.col("low").isNotNull() & ~F.lower("entity").eqNullSafe(F.col("owner"))
@@ -164,11 +200,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", _pattern(), 0)).otherwise(F.array().cast("array<string>"))
     rows = docs.select("doc_id", "text", _people().alias("people")).withColumn("found", found)
     private = cut(rows.filter("size(found) > 0").withColumn("digest", F.sha2("text", 256)))
-    others = private.select("digest", F.explode(F.array_distinct("found")).alias("entity"), F.lit(None).cast("string").alias("gender"))
+    others = private.select("digest", F.explode(F.array_distinct("found")).alias("entity"), F.lit("").alias("gender"))
     mentions = others.filter(kind_of(F.col("entity")) != "name").unionAll(private.select("digest", F.inline("people")))
-    mentions = cut(mentions.distinct())
-    table = surrogates(mentions.groupBy("entity").agg(F.max("gender").alias("gender")), key)
-    maps = cut(mentions.join(cut(table), "entity").groupBy("digest").agg(F.map_from_entries(F.collect_set(F.struct("entity", "surrogate"))).alias("map")))
+    mentions = cut(mentions.groupBy("digest", "entity").agg(F.max("gender").alias("gender")))
+    table = surrogates(mentions.select("entity", "gender").distinct(), key)
+    maps = cut(mentions.join(cut(table), ["entity", "gender"]).groupBy("digest").agg(F.map_from_entries(F.collect_set(F.struct("entity", "surrogate"))).alias("map")))
     parts = F.split("text", _pattern(), -1)
     name = lambda found: F.array_join(F.transform(F.split(found, " "), lambda part: F.element_at("map", part)), " ")
     joined = F.concat(

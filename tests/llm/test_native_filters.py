@@ -55,8 +55,26 @@ def test_surrogates_keep_format_coreference_and_distinctness(spark):
     assert replace_personal_data(docs.limit(0), "secret").count() == 0
 
 
+def test_surrogates_match_gender_script_and_check_digits(spark):
+    from dealerflow.llm.pii import NAMES
+
+    long = "Mr " + "A" + "b" * 100_000 + " and x" + ".y" * 50_000 + " 1"
+    texts = ["Mrs Kim Lee came.", "Mr Kim Lee left, and Kim Lee slept.", "Mr Νίκος Παππάς", "pay DE89 3704 0044 0532 0130 00 now", "card 4111-1111-1111-1111", "at 1700000000000 ms", long]
+    out = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "secret").collect()}
+    woman, man = (re.fullmatch(rf"{title} (\w+) (\w+) {end}", out[i]) for i, title, end in ((0, "Mrs", "came."), (1, "Mr", r"left, and \1 \2 slept\.")))
+    assert woman[2] == man[2] != "Lee"
+    assert any(woman[1].startswith(n) for n in NAMES["female", "Latin"]) and any(man[1].startswith(n) for n in NAMES["male", "Latin"])
+    assert re.fullmatch(r"Mr [Ͱ-Ͽ]+ [Ͱ-Ͽ]+", out[2]) and out[2] != texts[2]
+    account = re.fullmatch(r"pay (DE\d\d(?: \d{4}){4} \d\d) now", out[3])[1].replace(" ", "")
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1 and out[3] != texts[3]
+    digits = [int(c) for c in out[4] if c.isdigit()][::-1]
+    assert len(digits) == 16 and sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10 == 0
+    assert out[5] == texts[5]
+    assert out[6].startswith("Mr ") and "Abbb" not in out[6] and out[6].endswith(".y 1")
+
+
 def test_surrogate_names_never_run_out(spark, monkeypatch):
-    monkeypatch.setattr("dealerflow.llm.pii.SYLLABLES", {"Latin": ["ba", "den"], "Cyrillic": ["ба", "ве"]})
+    monkeypatch.setattr("dealerflow.llm.pii.SYLLABLES", {"Latin": ["ba", "den"], "Cyrillic": ["ба", "ве"], "Greek": ["βα", "γα"]})
     names = [f"{a}{b}son" for a in "BCDFGHKL" for b in "aeiouy"]
     docs = spark.createDataFrame([(i, f"Mr {n}") for i, n in enumerate(names)], "doc_id long, text string")
     assert len({r.text for r in replace_personal_data(docs, "secret").collect()} - {f"Mr {n}" for n in names}) == len(names)
