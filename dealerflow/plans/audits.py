@@ -211,6 +211,13 @@ def part_category_enrichment(spark: SparkSession, root: str) -> DataFrame:
 # Feed profiles
 
 
+def _every_column(per_value: DataFrame, columns: list[str]) -> DataFrame:
+    """Counts ``n`` per column and value, with a count of 0 for each column, so that those of an empty feed are there, too."""
+    names = F.explode(F.array(*map(F.lit, columns)))
+    none = per_value.sparkSession.range(1).select(names.alias("column_name"), F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"))
+    return per_value.unionByName(none)
+
+
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per invoice feed column: rows, nulls, blanks, distinct values and value lengths.
 
@@ -222,7 +229,7 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
     pairs = feed.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])).alias("p")
     ).select("p.*")
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_value = _every_column(pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")), cols)
     return per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
@@ -290,7 +297,7 @@ def flag_domain_audit(spark: SparkSession, root: str) -> DataFrame:
     allowed = F.lit(False)
     for c, vals in FLAG_DOMAINS.items():
         allowed = allowed | ((F.col("column_name") == c) & F.col("value").isin(vals))
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).withColumn(
+    per_value = _every_column(pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")), cols).withColumn(
         "__out", F.col("value").isNotNull() & ~allowed
     )
     return per_value.groupBy("column_name").agg(

@@ -268,9 +268,9 @@ def build_vin_master(accepted: DataFrame) -> DataFrame:
 def full_service_status(feed: DataFrame, dealer_master: DataFrame, ro_history: DataFrame) -> DataFrame:
     """Every repair order through all twenty rules, one row per source row.
 
-    Operation rules fire when any operation of the order meets them; the
-    operation-level flags are kept per operation in ``OPS`` and the
-    first operation's fields are exposed as ``SOPR_*`` columns.
+    ``OPERATION_RESULTS`` lists every operation with its fields and the results of the operation rules.  These rules fire when any
+    operation meets them, and the order's own flags say the same: ``CUSTPAY_FLAG``, ``INTERNAL_FLAG`` and ``WARRANTY_FLAG`` are
+    'Y', ``OPERATION_CATEGORY`` is 'M' and ``VALID_OPERATION_FLAG`` is 0 if they are for any operation.
     """
     orders = typed_orders(feed)
     dealers = dealer_rows(dealer_master, cleaned=False, key="DEALER_CODE").select(
@@ -280,31 +280,25 @@ def full_service_status(feed: DataFrame, dealer_master: DataFrame, ro_history: D
     orders = lookup(orders, dealers, "DEALER_CODE")
     orders = with_comparable(orders, ro_history)
 
-    op_flags = F.expr(
-        "transform(OPS, o -> named_struct("
-        "'op', o, "
+    kept = ", ".join(f"'{n}', o.{n}" for n in ("op_seq", *OPERATION_FIELDS) if n != "SOPR_BILLED_LABOR_HRS")
+    results = F.expr(
+        f"transform(OPS, o -> named_struct({kept}, "
+        f"'SOPR_BILLED_LABOR_HRS', CASE WHEN {UNBILLED_OP} THEN o.SOPR_ACTUAL_LABOR_HRS ELSE o.SOPR_BILLED_LABOR_HRS END, "
         f"'CUSTPAY_FLAG', CASE WHEN {CUSTPAY_OP} THEN 'Y' ELSE 'N' END, "
         f"'INTERNAL_FLAG', CASE WHEN {INTERNAL_OP} THEN 'Y' ELSE 'N' END, "
         f"'WARRANTY_FLAG', CASE WHEN {WARRANTY_OP} THEN 'Y' ELSE 'N' END, "
         f"'OPERATION_CATEGORY', CASE WHEN {MAINTENANCE_OP} THEN 'M' END, "
-        f"'VALID_OPERATION_FLAG', CASE WHEN {ZERO_VALUE_OP} THEN 0 ELSE 1 END, "
-        f"'SOPR_BILLED_LABOR_HRS', CASE WHEN {UNBILLED_OP} THEN o.SOPR_ACTUAL_LABOR_HRS "
-        "ELSE o.SOPR_BILLED_LABOR_HRS END))"
+        f"'VALID_OPERATION_FLAG', CASE WHEN {ZERO_VALUE_OP} THEN 0 ELSE 1 END))"
     )
-    orders = orders.withColumns({"OPERATION_FLAGS": op_flags, "RO_CLASS_TYPE": F.lit(None).cast("string")})
-    status = apply_rules(with_ro_flags(orders), SERVICE_RULES)
-    first = F.col("OPERATION_FLAGS").getItem(0)
-    return status.withColumns(
-        {
-            **{n: first["op"][n] for n in OPERATION_FIELDS if n != "SOPR_BILLED_LABOR_HRS"},
-            "SOPR_BILLED_LABOR_HRS": first["SOPR_BILLED_LABOR_HRS"],
-            "CUSTPAY_FLAG": first["CUSTPAY_FLAG"],
-            "INTERNAL_FLAG": first["INTERNAL_FLAG"],
-            "WARRANTY_FLAG": first["WARRANTY_FLAG"],
-            "OPERATION_CATEGORY": first["OPERATION_CATEGORY"],
-            "VALID_OPERATION_FLAG": F.coalesce(first["VALID_OPERATION_FLAG"], F.lit(1)),
-        }
-    ).drop("OPS")
+    orders = with_ro_flags(orders).withColumns({
+        "OPERATION_RESULTS": results, "RO_CLASS_TYPE": F.lit(None).cast("string"),
+        **{f"{kind}_FLAG": F.col(f"RO_{kind}_FLAG") for kind in ("CUSTPAY", "INTERNAL", "WARRANTY")},
+    })
+    status = apply_rules(orders, SERVICE_RULES)
+    return status.withColumns({
+        "OPERATION_CATEGORY": F.when(F.exists("OPERATION_RESULTS", lambda o: o["OPERATION_CATEGORY"] == "M"), "M"),
+        "VALID_OPERATION_FLAG": F.when(F.exists("OPERATION_RESULTS", lambda o: o["VALID_OPERATION_FLAG"] == 0), 0).otherwise(1),
+    }).drop("OPS")
 
 
 # ---------------------------------------------------------------------------
@@ -319,7 +313,7 @@ def service_ro_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def service_status(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     st = full_service_status(t.repair_order_feed, t.dealer_master, t.ro_history)
-    return st.drop("OPERATION_FLAGS", "OPERATIONS_CLOB")
+    return st.drop("OPERATIONS_CLOB")
 
 
 def ro_operations(spark: SparkSession, root: str) -> DataFrame:

@@ -111,3 +111,16 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", prev)
     assert far == utc
+
+
+def test_an_empty_feed_still_has_a_row_for_each_column(spark):
+    import tempfile
+
+    from dealerflow.plans import audits
+    from dealerflow.sources.tables import INVOICE_COLUMNS, SCHEMAS
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([], SCHEMAS["invoice_feed"]).write.parquet(f"{root}/invoice_feed.parquet")
+    profile = {tuple(r)[1:] for r in audits.column_profile(spark, root).collect()}
+    assert profile == {(0, 0, 0, 0, None, None)} and audits.column_profile(spark, root).count() == len(INVOICE_COLUMNS) + 1
+    assert sorted(tuple(r) for r in audits.flag_domain_audit(spark, root).collect()) == [(c, 0, 0, 0) for c in sorted(audits.FLAG_DOMAINS)]

@@ -65,3 +65,27 @@ def test_flag_agreement_counts_orders_whose_flag_was_set_wrongly(spark):
     assert right == {"CUSTPAY": (3, 1, 1, 0), "INTERNAL": (3, 0, 0, 0), "WARRANTY": (3, 0, 0, 0)}
     wrong = {r.flag: r.disagreements for r in flag_agreement(orders.withColumn("RO_CUSTPAY_FLAG", F.lit("Y"))).collect()}
     assert wrong == {"CUSTPAY": 2, "INTERNAL": 0, "WARRANTY": 0}
+
+
+def test_results_of_every_operation_reach_the_status(spark):
+    from dealerflow.plans.service import full_service_status
+    from dealerflow.sources.tables import DEALER_MASTER_SCHEMA, FEED_COLUMNS, RO_HISTORY_SCHEMA, SCHEMAS
+
+    plain = "A~B~X~NONE~10~10~1~1"  # made-up operations for the test; the second one of each order meets the rule
+    second = {
+        "RS13": ("C~D~C~NONE~10~10~1~1", "CUSTPAY_FLAG", "Y"), "RS14": ("C~D~I~NONE~10~10~1~1", "INTERNAL_FLAG", "Y"),
+        "RS15": ("C~D~W~NONE~10~10~1~1", "WARRANTY_FLAG", "Y"), "RS16": ("C~D~X~OIL,MAINTENANCE~10~10~1~1", "OPERATION_CATEGORY", "M"),
+        "RS18": ("C~D~X~NONE~0~0~1~1", "VALID_OPERATION_FLAG", 0), "RS19": ("C~D~X~NONE~10~10~0~3", "SOPR_BILLED_LABOR_HRS", 3.0),
+    }
+    def order(line, clob):
+        values = {"DEALER_CODE": "D1", "RO_NUMBER": f"R{line}", "OPERATIONS_CLOB": clob,
+                  **{c: "50" for c in ("TOTAL_CUST_PRICE", "TOTAL_INTL_PRICE", "TOTAL_WARR_PRICE")}}
+        return tuple(values.get(c) for c in FEED_COLUMNS["repair_order_feed"]) + ("f.dat", line, None)
+    feed = spark.createDataFrame([order(i, f"{plain}|{clob}") for i, (clob, _, _) in enumerate(second.values())], SCHEMAS["repair_order_feed"])
+    status = full_service_status(feed, spark.createDataFrame([], DEALER_MASTER_SCHEMA), spark.createDataFrame([], RO_HISTORY_SCHEMA))
+    rows = {r.src_line: r for r in status.collect()}
+    for i, (rule, (_, column, value)) in enumerate(second.items()):
+        assert rule in rows[i].rule_ids
+        assert rows[i].OPERATION_RESULTS[1][column] == value != rows[i].OPERATION_RESULTS[0][column]
+        if rule != "RS19":
+            assert rows[i][column] == value
