@@ -34,8 +34,8 @@ from dealerflow.llm.words import slices
 _OTHER_SPACE = SPACE.replace(" ", "", 1)
 #: A word with the white space before it; only a plain space behind a word starts the next one.
 WORDS = re.compile(rf"[{SPACE}]*[^{SPACE}]+(?:[{_OTHER_SPACE}][{SPACE}]*[^{SPACE}]+)*(?:[{SPACE}]+\Z)?|[{SPACE}]+\Z")
-KEPT_WORDS = 500_000
-LEARNT_AT_ONCE = 20_000
+KEPT_WORDS = 250_000
+LEARNT_AT_ONCE = 5_000
 #: Pairings that every worker holds, at 17 bytes each; the counts of rarer ones are joined.
 USUAL_PAIRS = 1 << 20
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -215,7 +215,7 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str, with_groups:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = loaded(*files.value)
-        for part in (p for batch in batches for p in slices(batch, limit=4 << 20)):
+        for part in (p for batch in batches for p in slices(batch)):
             found = aligner.align(part.column("text").to_pylist())
             groups = found.groups(aligner.written)
             n_links = found.per_text(found.ends)
