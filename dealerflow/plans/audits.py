@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealerflow.checkpoint import cut, new_folder
 from dealerflow.functions.parse import DAY_MS, DMY, MDY, millis_to_date, parse_date, parse_date_millis, timestamp_to_utc_date, year_month
 from dealerflow.functions.text import clean
 from dealerflow.operators.checks import audit_rules
@@ -145,8 +146,16 @@ def status_csv_rows(status: DataFrame) -> DataFrame:
     )
 
 
+def export_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as comma-separated text without a header in place of what ``path`` held, and return the rows written."""
+    rows = cut(rows)
+    rows.write.mode("overwrite").option("header", "false").csv(path)
+    return rows
+
+
 def status_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    return status_csv_rows(vs.sales_status(Tables(spark, root)))
+    """The sales status rows, exported as text to a new folder."""
+    return export_csv(status_csv_rows(vs.sales_status(Tables(spark, root))), new_folder(spark, "status-export"))
 
 
 # ---------------------------------------------------------------------------

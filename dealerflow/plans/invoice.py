@@ -254,9 +254,9 @@ def catalog_match(lines: DataFrame, part_master: DataFrame) -> DataFrame:
 
 
 def part_attributes(part_master: DataFrame, part_category: DataFrame) -> DataFrame:
-    """One row per cleaned catalog number with its category code and category attributes."""
+    """One row per cleaned catalog number with its description, groups, category code and category attributes."""
     parts = pick_per_key(
-        part_master.select(clean("PART_NUMBER").alias("PART_NUMBER"), F.col("PCAT_CODE")),
+        part_master.select(clean("PART_NUMBER").alias("PART_NUMBER"), "PCAT_CODE", "PART_DESCRIPTION", "PART_INTG", "PART_SPG"),
         ["PART_NUMBER"], [F.col("PCAT_CODE").isNull(), F.col("PCAT_CODE")], largest=False,
     )
     cats = part_category.select("PCAT_CODE", "PCAT_DESC", "PCAT_PRODUCT_GROUP")

@@ -103,14 +103,22 @@ def _declared(types: dict[str, str]) -> T.StructType:
     return schema
 
 
-PARTS_SCHEMA = _declared({
-    **_ORDER_KEYS, "part_seq": "integer", "SOPT_PART_NUMBER": "string", "SOPT_QTY": "double",
-    "SOPT_EXT_PRICE": "decimal(18,2)", "PCAT_CODE": "string", "PCAT_DESC": "string", **_ORDER_FLAGS,
-})
-TECH_SCHEMA = _declared({
-    **_ORDER_KEYS, "tech_seq": "integer", "SOT_TECH_ID": "string", "SOT_FULL_NAME": "string",
-    "SOT_BILLED_HRS": "double", "SOT_ACTUAL_HRS": "double", **_ORDER_FLAGS,
-})
+# Fields of a packed part and technician, in their order.
+PART_FIELDS = {
+    "SOPT_PART_NUMBER": "string", "SOPT_PART_DESC": "string", "SOPT_QTY": "double", "SOPT_UNIT_COST": "decimal(18,2)",
+    "SOPT_UNIT_PRICE": "decimal(18,2)", "SOPT_EXT_PRICE": "decimal(18,2)", "SOPT_PAYMENT_TYPE": "string", "SOPT_CORE_FLAG": "string",
+    "SOPT_MANUFACTURER": "string", "SOPT_LINE_NUM": "string",
+}
+TECHNICIAN_FIELDS = {
+    "SOT_TECH_ID": "string", "SOT_FIRST_NAME": "string", "SOT_LAST_NAME": "string", "SOT_FULL_NAME": "string", "SOT_BILLED_HRS": "double",
+    "SOT_ACTUAL_HRS": "double", "SOT_LABOR_RATE": "decimal(18,2)", "SOT_SKILL_CODE": "string",
+}
+_CATALOG = dict.fromkeys(("PCAT_CODE", "PCAT_DESC", "PART_DESCRIPTION", "PART_INTG", "PART_SPG"), "string")
+_OPERATION_FLAGS = {"WARRANTY_FLAG": WARRANTY_OP, "INTERNAL_FLAG": INTERNAL_OP, "CUSTPAY_FLAG": CUSTPAY_OP}
+_FLAGS = {**dict.fromkeys(_OPERATION_FLAGS, "string"), **_ORDER_FLAGS}
+
+PARTS_SCHEMA = _declared({**_ORDER_KEYS, "part_seq": "integer", **PART_FIELDS, **_CATALOG, **_FLAGS})
+TECH_SCHEMA = _declared({**_ORDER_KEYS, "tech_seq": "integer", **TECHNICIAN_FIELDS, **_FLAGS})
 VIN_MASTER_SCHEMA = _declared({
     "VEH_VIN": "string", "VEH_MAKE": "string", "VEH_MODEL": "string", "VEH_MODEL_YEAR": "string",
     "DEALER_CODE": "string", "RO_NUMBER": "string", "RO_CLOSE_DATE": "long", "ro_count": "long",
@@ -221,39 +229,32 @@ def _items(list_col: Column) -> Column:
     return F.when(F.length(F.trim(list_col)) > 0, split_items(list_col, "^"))
 
 
+def _explode_items(orders: DataFrame, packed: str, seq: str, fields: dict[str, str]) -> DataFrame:
+    """One row per item of the ``packed`` list of each operation, with its typed ``fields`` and the operation's own flags.
+
+    An operation without items keeps one row with null fields.
+    """
+    parse = {"string": clean, "double": lambda c: parse_double(clean(c)), "decimal(18,2)": lambda c: parse_decimal(clean(c))}
+    ops = explode_operations(orders).withColumns({
+        name: F.when(F.expr(meets.replace("o.SOPR_", "SOPR_")), "Y").otherwise("N") for name, meets in _OPERATION_FLAGS.items()})
+    items = ops.select("*", F.posexplode_outer(_items(F.col(packed))).alias("__pos", "__item"))
+    values = F.split("__item", ";")
+    return items.withColumns({
+        seq: F.when(F.col("__item").isNotNull(), F.col("__pos") + 1).cast("int"),
+        **{name: parse[kind](field(values, i)) for i, (name, kind) in enumerate(fields.items())},
+    })
+
+
 def build_ro_parts(orders: DataFrame, part_master: DataFrame, part_category: DataFrame) -> DataFrame:
-    """One row per part of each operation of the given (accepted, flagged) orders."""
-    ops = explode_operations(orders)
-    parts = ops.select("*", F.posexplode_outer(_items(F.col("SOPT_LIST"))).alias("__pos", "__part"))
-    f = F.split("__part", ";")
-    rows = parts.withColumns(
-        {
-            "part_seq": F.when(F.col("__part").isNotNull(), F.col("__pos") + 1).cast("int"),
-            "SOPT_PART_NUMBER": clean(field(f, 0)),
-            "SOPT_QTY": parse_double(field(f, 2)),
-            "SOPT_EXT_PRICE": parse_decimal(field(f, 5)),
-        }
-    )
-    attrs = part_attributes(part_master, part_category).select(
-        F.col("PART_NUMBER").alias("SOPT_PART_NUMBER"), "PCAT_CODE", "PCAT_DESC"
-    )
+    """One row per part of each operation of the given (accepted, flagged) orders, with its catalog attributes."""
+    rows = _explode_items(orders, "SOPT_LIST", "part_seq", PART_FIELDS)
+    attrs = part_attributes(part_master, part_category).select(F.col("PART_NUMBER").alias("SOPT_PART_NUMBER"), *_CATALOG)
     return apply_schema(lookup(rows, attrs, "SOPT_PART_NUMBER"), PARTS_SCHEMA)
 
 
 def build_ro_technicians(orders: DataFrame) -> DataFrame:
-    ops = explode_operations(orders)
-    techs = ops.select("*", F.posexplode_outer(_items(F.col("SOT_LIST"))).alias("__pos", "__tech"))
-    f = F.split("__tech", ";")
-    rows = techs.withColumns(
-        {
-            "tech_seq": F.when(F.col("__tech").isNotNull(), F.col("__pos") + 1).cast("int"),
-            "SOT_TECH_ID": clean(field(f, 0)),
-            "SOT_FULL_NAME": clean(field(f, 3)),
-            "SOT_BILLED_HRS": parse_double(clean(field(f, 4))),
-            "SOT_ACTUAL_HRS": parse_double(clean(field(f, 5))),
-        }
-    )
-    return apply_schema(rows, TECH_SCHEMA)
+    """One row per technician of each operation of the given (accepted, flagged) orders."""
+    return apply_schema(_explode_items(orders, "SOT_LIST", "tech_seq", TECHNICIAN_FIELDS), TECH_SCHEMA)
 
 
 def build_vin_master(accepted: DataFrame) -> DataFrame:
@@ -337,11 +338,13 @@ def ro_flag_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def ro_parts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return build_ro_parts(accepted_orders(t), t.part_master, t.part_category)
+    return build_ro_parts(accepted_orders(t), t.part_master, t.part_category).select(
+        *_ORDER_KEYS, "part_seq", "SOPT_PART_NUMBER", "SOPT_QTY", "SOPT_EXT_PRICE", "PCAT_CODE", "PCAT_DESC", *_ORDER_FLAGS)
 
 
 def ro_technicians(spark: SparkSession, root: str) -> DataFrame:
-    return build_ro_technicians(accepted_orders(Tables(spark, root)))
+    return build_ro_technicians(accepted_orders(Tables(spark, root))).select(
+        *_ORDER_KEYS, "tech_seq", "SOT_TECH_ID", "SOT_FULL_NAME", "SOT_BILLED_HRS", "SOT_ACTUAL_HRS", *_ORDER_FLAGS)
 
 
 def vin_master(spark: SparkSession, root: str) -> DataFrame:

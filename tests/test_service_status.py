@@ -89,3 +89,20 @@ def test_results_of_every_operation_reach_the_status(spark):
         assert rows[i].OPERATION_RESULTS[1][column] == value != rows[i].OPERATION_RESULTS[0][column]
         if rule != "RS19":
             assert rows[i][column] == value
+
+
+def test_stored_parts_and_technicians_have_all_fields(spark):
+    from dealerflow.plans.service import build_ro_parts, build_ro_technicians, typed_orders, with_ro_flags
+    from dealerflow.sources.tables import FEED_COLUMNS, PART_CATEGORY_SCHEMA, PART_MASTER_SCHEMA, SCHEMAS
+
+    technician, part = "T1;ann;lee;ann lee;1.5;2;80.00;A", "p1;filter;2;3.00;4.00;8.00;C;N;maker;7"  # made up for the test
+    values = {"DEALER_CODE": "D1", "RO_NUMBER": "R1", "TOTAL_CUST_PRICE": "5", "OPERATIONS_CLOB": f"A~B~C{'~' * 16}{technician}~{part}|A~B~W"}
+    feed = spark.createDataFrame([tuple(values.get(c) for c in FEED_COLUMNS["repair_order_feed"]) + ("f.dat", 1, None)], SCHEMAS["repair_order_feed"])
+    orders = with_ro_flags(typed_orders(feed))
+    master = spark.createDataFrame([("P1", "Oil filter", "I", "C1", "S")], PART_MASTER_SCHEMA)
+    parts = {r.op_seq: r for r in build_ro_parts(orders, master, spark.createDataFrame([], PART_CATEGORY_SCHEMA)).collect()}
+    assert [str(v) for v in parts[1][6:16]] == ["P1", "FILTER", "2.0", "3.00", "4.00", "8.00", "C", "N", "MAKER", "7"]
+    assert (parts[1].PART_DESCRIPTION, parts[1].PART_INTG, parts[1].PART_SPG, parts[1].PCAT_CODE) == ("Oil filter", "I", "S", "C1")
+    assert (parts[1].CUSTPAY_FLAG, parts[2].CUSTPAY_FLAG, parts[2].RO_CUSTPAY_FLAG, parts[2].part_seq) == ("Y", "N", "Y", None)
+    technicians = {r.op_seq: r for r in build_ro_technicians(orders).collect()}
+    assert [str(v) for v in technicians[1][6:14]] == ["T1", "ANN", "LEE", "ANN LEE", "1.5", "2.0", "80.00", "A"]
