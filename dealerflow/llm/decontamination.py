@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerflow.llm.words import mixed, slices, words_of
+from dealerflow.llm.words import Words, mixed, slices, words_of
 
 SPAN = 9
 MASKS = ((3, 4, 5, 6, 7, 8), (0, 1, 2, 6, 7, 8), (0, 1, 2, 3, 4, 5), (0, 2, 3, 6, 7, 8))
@@ -32,6 +32,7 @@ MISMATCHES = 2
 PARTS = MISMATCHES + 3
 BLOCK_CHARS = 8 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_NO_ITEM_WORD, _NO_TEXT_WORD = np.uint64(1), np.uint64(2)  # stand before the first words of items and texts
 
 
 def _masks(words: int) -> tuple[tuple[int, ...], ...]:
@@ -53,6 +54,11 @@ def _seeds(hashes: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return mixed(out)
 
 
+def _pairs(seeds: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """One hash for each seed together with the seed one word before it."""
+    return mixed(seeds * _FACTOR + before)
+
+
 class Benchmark:
     """Words and seeds of a block of benchmark items."""
 
@@ -66,31 +72,45 @@ class Benchmark:
         for n in np.unique(np.minimum(size[size > 0], WINDOW)).tolist():
             at = words.first[:-1][size == n] if n < WINDOW else np.flatnonzero(inside & (size[self.item] >= WINDOW))
             for mask in _masks(n):
-                seeds = _seeds(self.hashes, mask)[at]
-                order = np.argsort(seeds, kind="stable")
-                self.tables.append((mask, seeds[order], at[order]))
+                every = _seeds(self.hashes, mask)
+                pairs = _pairs(every[at], np.where(at > words.first[self.item[at]], every[at - 1], _NO_ITEM_WORD))
+                order = np.lexsort((pairs, every[at]))
+                pair, begin, many = np.unique(pairs[order], return_index=True, return_counts=True)
+                self.tables.append((mask, every[at][order], at[order], pair, begin, many))
+
+    def _alignments(self, words: Words) -> np.ndarray:
+        """Text, item and the distance between their words, for all that share a seed.
+
+        Where the seeds before a shared one are shared as well, the alignment is known from there.  Only the first of
+        each such run is taken, so that texts and items that repeat few words don't meet at every pair of places.
+        """
+        owner, found = words.doc, [np.empty((3, 0), np.int64)]
+        for mask, seeds, at, pair, begin, many in self.tables:
+            own = _seeds(words.hashes, mask)
+            low = np.searchsorted(seeds, own)
+            met = np.flatnonzero(seeds[np.minimum(low, len(seeds) - 1)] == own)
+            low, high = low[met], np.searchsorted(seeds, own[met], "right")
+            known = _pairs(own[met], np.where(met > words.first[owner[met]], own[met - 1], _NO_TEXT_WORD))
+            place = np.minimum(np.searchsorted(pair, known), len(pair) - 1)
+            run = pair[place] == known
+            skip, stop = np.where(run, begin[place], high), np.where(run, begin[place] + many[place], high)
+            for a, b in ((low, skip), (stop, high)):
+                n = b - a
+                text_word, item_word = np.repeat(met, n), at[np.repeat(a - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                found.append(np.stack([owner[text_word], self.item[item_word], text_word - item_word]))
+        return np.unique(np.concatenate(found, axis=1), axis=1)
 
     def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Contaminated texts: number of the text, item id, words of the item that match, first word of the overlap."""
         words = words_of(texts, fold_case=True)
-        owner = words.doc
-        places, items = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for mask, seeds, at in self.tables:
-            own = _seeds(words.hashes, mask)
-            low = np.searchsorted(seeds, own)
-            met = np.flatnonzero(seeds[np.minimum(low, len(seeds) - 1)] == own)
-            many = np.searchsorted(seeds, own[met], "right") - low[met]
-            places.append(np.repeat(met, many))
-            items.append(at[np.repeat(low[met] - np.cumsum(many) + many, many) + np.arange(many.sum())])
-        place, item_word = np.concatenate(places), np.concatenate(items)
-        # One comparison for each alignment: text, item and the distance between their words.
-        aligned = np.unique(np.stack([owner[place], self.item[item_word], place - item_word]), axis=1)
         found: dict[tuple[int, int], tuple[int, int]] = {}
-        for text, item, shift in aligned.T.tolist():
+        for text, item, shift in self._alignments(words).T.tolist():
             a = max(self.first[item], words.first[text] - shift)
             b = min(self.first[item + 1], words.first[text + 1] - shift)
-            same = self.hashes[a:b] == words.hashes[a + shift : b + shift]
             window = min(WINDOW, int(self.first[item + 1] - self.first[item]))
+            if (text, item) in found and (int(b - a), -int(a + shift - words.first[text])) <= found[text, item]:
+                continue  # even if all words were the same, what is found would be better
+            same = self.hashes[a:b] == words.hashes[a + shift : b + shift]
             if len(same) < window:
                 continue
             sums = np.concatenate([[0], np.cumsum(same)])

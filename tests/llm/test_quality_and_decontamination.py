@@ -86,3 +86,29 @@ def test_any_two_words_may_be_substituted(n):
     block = Benchmark([1], [" ".join(item)])
     texts = ["before " + " ".join("x" if i in pair else w for i, w in enumerate(item)) + " after" for pair in combinations(range(n), 2)]
     assert block.hits(pa.array(texts))[0].tolist() == list(range(len(texts)))
+
+
+def test_long_runs_of_few_words_meet_once_for_each_alignment():
+    block = Benchmark([1, 2, 3], ["a " * 200, "a b " * 100, "a " * 5])
+    rows = list(zip(*block.hits(pa.array(["a " * 100_000, "x " + "b a " * 50_000, "a " * 20]))))
+    assert rows == [(0, 1, 200, 0), (0, 3, 5, 0), (1, 2, 200, 2), (1, 3, 3, 2), (2, 1, 20, 0), (2, 3, 5, 0)]
+
+
+def test_best_alignment_is_found_among_repeated_words():
+    rng = random.Random(8)
+    some = lambda n: [rng.choice("ab") for _ in range(n)]
+    items, texts = [some(rng.choice([13, 20, 30])) for _ in range(6)], [some(60) for _ in range(40)]
+    expected = []
+    for t, text in enumerate(texts):
+        for i, item in enumerate(items):
+            best = None
+            for shift in range(-len(item), len(text)):
+                a, b = max(0, -shift), min(len(item), len(text) - shift)
+                same = [item[k] == text[k + shift] for k in range(a, b)]
+                good = [k for k in range(len(same) - WINDOW + 1) if sum(same[k : k + WINDOW]) >= WINDOW - MISMATCHES]
+                if good:
+                    best = max(best or (0, 0), (sum(same), -(a + shift + good[0])))
+            if best:
+                expected.append((t, i, best[0], -best[1]))
+    found = Benchmark(list(range(6)), [" ".join(x) for x in items]).hits(pa.array([" ".join(x) for x in texts]))
+    assert list(zip(*(x.tolist() for x in found))) == expected
