@@ -6,13 +6,15 @@ stored as a revisit without payload.  Spark's text writer writes the records, so
 commit protocol decides which files count; archives are gzip-compressed.
 
 Reading follows each record's ``Content-Length``, so payloads may hold anything, record headers
-included.  Records meet by the response they belong to, one group for each capture.
+included.  Records of a capture meet by the record that they name.  Archives of other origin may chain their records
+or name several; the identifiers are then followed to the smallest that all of them reach.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import zlib
 from collections.abc import Iterator
 
@@ -21,11 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerflow.checkpoint import cut, new_folder
+from dealerflow.operators.graph import component_roots
 
 RECORDS_PER_FILE = 6_000
 BATCH_BYTES = 4 << 20
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-_SCHEMA = "type string, record string, concurrent_to string, target_uri string, refers_to string, fields map<string,string>, payload_bytes long, payload_digest string"
+_SCHEMA = "type string, record string, concurrent_to array<string>, target_uri string, refers_to string, fields map<string,string>, payload_bytes long, payload_digest string"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -70,38 +73,66 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
 
 def _fields(lines: bytes) -> dict[str, str]:
-    pairs = (line.partition(":") for line in lines.decode("utf-8", "replace").split("\r\n"))
-    return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
+    """Values by lower-case name; those of a repeated field are joined by a space."""
+    fields: dict[str, str] = {}
+    for name, colon, value in (line.partition(":") for line in lines.decode("utf-8", "replace").split("\r\n")):
+        if colon:
+            name = name.strip().lower()
+            fields[name] = f"{fields[name]} {value.strip()}" if name in fields else value.strip()
+    return fields
+
+
+class _Unpacked(io.RawIOBase):
+    """The bytes of gzip members, one after another, up to where the data are cut off or damaged."""
+
+    def __init__(self, content: bytes) -> None:
+        self.content, self.at, self.member = content, 0, zlib.decompressobj(31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, out: memoryview) -> int:
+        while True:
+            if self.member.eof:
+                self.member = zlib.decompressobj(31)
+            piece = self.content[self.at : self.at + (1 << 16)]
+            try:
+                data = self.member.decompress(piece, len(out))
+            except zlib.error:
+                return 0
+            self.at += len(piece) - len(self.member.unconsumed_tail) - len(self.member.unused_data)
+            if data or not piece:
+                out[: len(data)] = data
+                return len(data)
 
 
 def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of each record of an archive, which may be gzip-compressed.
 
-    Reading stops at what isn't a record, and at a record that is cut off.
+    Only one record is unpacked at a time.  Reading stops at what isn't a record, and at a record that is cut off or damaged.
     """
-    if content[:2] == b"\x1f\x8b":
-        members = []
-        while content[:2] == b"\x1f\x8b":
-            member = zlib.decompressobj(31)
-            members.append(member.decompress(content))
-            content = member.unused_data
-        content = b"".join(members)
-    at = 0
-    while content.startswith(b"WARC/", at) and (end := content.find(b"\r\n\r\n", at)) >= 0:
-        headers = _fields(content[at:end])
+    packed = content[:2] == b"\x1f\x8b"
+    stream = io.BufferedReader(_Unpacked(content), 1 << 16) if packed else io.BytesIO(content)
+    while stream.readline().startswith(b"WARC/"):
+        lines = []
+        while (line := stream.readline()).endswith(b"\r\n") and line != b"\r\n":
+            lines.append(line)
+        headers = _fields(b"".join(lines))
         size = headers.get("content-length", "")
-        at = end + 4 + int(size) if size.isdigit() else len(content) + 1
-        if at > len(content):
+        if line != b"\r\n" or not size.isdigit():
             return
-        yield headers, content[end + 4 : at]
-        at += 4
+        block = stream.read(int(size))
+        if len(block) < int(size):
+            return
+        yield headers, block
+        stream.read(4)
 
 
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """One row for each record of the archives in ``folder``; ``payload`` only if asked for."""
     schema = _SCHEMA + ", payload binary" * payloads
     names = [f.split()[0] for f in schema.replace("map<string,string>", "map").split(", ")]
-    types = [pa.string()] * 5 + [pa.map_(pa.string(), pa.string()), pa.int64(), pa.string(), pa.binary()]
+    types = [pa.string(), pa.string(), pa.list_(pa.string()), pa.string(), pa.string(), pa.map_(pa.string(), pa.string()), pa.int64(), pa.string(), pa.binary()]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = lambda rows: pa.record_batch([pa.array([r[k] for r in rows], types[k]) for k in range(len(names))], names)
@@ -112,7 +143,7 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                 payload = block.partition(b"\r\n\r\n")[2] if kind in ("response", "request", "revisit") else block
                 digest = base64.b32encode(hashlib.sha1(payload).digest()).decode() if kind != "revisit" else head.get("warc-payload-digest", "").removeprefix("sha1:")
                 fields = list(_fields(block).items()) if kind == "metadata" else None
-                rows.append((kind, head.get("warc-record-id"), head.get("warc-concurrent-to"), head.get("warc-target-uri"), head.get("warc-refers-to"), fields, len(payload), digest, payload))
+                rows.append((kind, head.get("warc-record-id"), head.get("warc-concurrent-to", "").split(), head.get("warc-target-uri"), head.get("warc-refers-to"), fields, len(payload), digest, payload))
                 size += len(payload) + 500
                 if size > BATCH_BYTES:
                     yield pack(rows)
@@ -122,16 +153,28 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(read, schema)
 
 
+def _captures(records: DataFrame, key: Column) -> DataFrame:
+    """Records with equal ``key`` as one row; ``closed`` unless they name records beyond each other's ``key``."""
+    parts = [c for c in records.columns if c in ("type", "record", "target_uri", "refers_to", "fields", "payload_bytes", "payload_digest", "payload")]
+    of = lambda *kinds: F.first(F.when(F.col("type").isin(*kinds), F.struct(*parts)), ignorenulls=True)
+    return records.withColumn("key", key).groupBy("key").agg(
+        of("response", "revisit").alias("response"), of("request").alias("request"), of("metadata").alias("metadata"),
+        (F.bool_or(F.col("record") == F.col("key")) & (F.max(F.size("concurrent_to")) < 2)).alias("closed"),
+    ).select(F.coalesce("response.record", "key").alias("capture"), "response", "request", "metadata", "closed")
+
+
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row for each capture: ``capture`` (the response's id), ``response``, ``request``, ``metadata``.
 
-    Revisits count as responses.  Parts that the archive lacks are null.
+    Revisits count as responses.  Parts that the archive lacks are null.  It doesn't matter which of the records names which, nor
+    over how many steps.  Records without an id that name no other are left out.
     """
-    parts = [c for c in records.columns if c != "concurrent_to"]
-    of = lambda *kinds: F.first(F.when(F.col("type").isin(*kinds), F.struct(*parts)), ignorenulls=True)
-    return records.groupBy(F.coalesce("concurrent_to", "record").alias("capture")).agg(
-        of("response", "revisit").alias("response"), of("request").alias("request"), of("metadata").alias("metadata")
-    )
+    records = records.filter("record is not null or size(concurrent_to) > 0")
+    captures = cut(_captures(records, F.coalesce(F.get("concurrent_to", F.lit(0)), "record")))
+    if not captures.filter("not closed").isEmpty():
+        links = records.select(F.col("record").alias("src"), F.explode("concurrent_to").alias("dst"))
+        captures = _captures(records.join(component_roots(links), F.col("record") == F.col("node"), "left"), F.coalesce("root", "record"))
+    return captures.drop("closed")
 
 
 def archived_pages(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Repeated passages against brute force, and WARC round trips.  All texts and pages are made up."""
 
 import base64
+import gzip
 import hashlib
 import random
 import re
@@ -63,4 +64,23 @@ def test_archived_pages(spark, tmp_path):
 def test_damaged_archives_end_early():
     whole = b"WARC/1.0\r\nWARC-Type: metadata\r\nContent-Length: 3\r\n\r\na:b\r\n\r\n"
     assert [b for _, b in parse_records(whole + whole[:-6])] == [b"a:b"]
+    packed = gzip.compress(whole) + gzip.compress(whole)
+    assert len(list(parse_records(packed))) == 2 and len(list(parse_records(packed[:-12]))) == 1
     assert list(parse_records(b"")) == list(parse_records(b"text")) == []
+
+
+def test_captures_meet_however_their_records_name_each_other(spark, tmp_path):
+    record = lambda kind, name, *others: (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\n" + "".join(
+        f"WARC-Concurrent-To: {o}\r\n" for o in others) + "Content-Length: 3\r\n\r\na:b\r\n\r\n").encode()
+    parts = [
+        record("request", "<q1>"), record("response", "<p1>", "<q1>"), record("metadata", "<m1>", "<p1>"),  # a chain
+        record("request", "<q2>"), record("response", "<p2>", "<q2>", "<m2>"), record("metadata", "<m2>"),  # two named by one
+        record("request", "<q3>", "<p3>"), record("response", "<p3>"), record("metadata", "<m3>", "<p3>"),
+        record("response", "<p4>"), record("metadata", "<m5>", "<lost>"),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, parts[::2])))
+    (tmp_path / "b.warc").write_bytes(b"".join(parts[1::2]))
+    rows = assemble_captures(read_records(spark, str(tmp_path))).collect()
+    ids = {tuple(part and part.record for part in (r.response, r.request, r.metadata)) for r in rows}
+    assert ids == {("<p1>", "<q1>", "<m1>"), ("<p2>", "<q2>", "<m2>"), ("<p3>", "<q3>", "<m3>"), ("<p4>", None, None), (None, None, "<m5>")}
+    assert len(rows) == 5 and {r.capture for r in rows if r.response} == {"<p1>", "<p2>", "<p3>", "<p4>"}
