@@ -24,6 +24,8 @@ from dealerflow.operators.lookup import match_earlier
 from dealerflow.operators.order import content_key, mark_copies
 from dealerflow.plans import invoice as inv
 from dealerflow.plans.common import RUN_TIME_MS, cleaned_feed
+from dealerflow.plans.service import RO_KEY
+from dealerflow.sources.buckets import BucketTable
 from dealerflow.sources.tables import ARRIVAL_ORDER, FEED_COLUMNS, SCHEMAS
 
 
@@ -176,40 +178,31 @@ RO_TABLE_SCHEMA = ("DEALER_CODE string, RO_NUMBER string, src_file string, src_l
                    "RO_CLOSE_DATE string, TOTAL_REPAIR_ORDER_PRICE string, versions long")
 
 
+def _latest_orders(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """One row for each repair order: the last to arrive, with the number of all versions."""
+    last = F.max(F.struct(*ARRIVAL_ORDER, "RO_CLOSE_DATE", "TOTAL_REPAIR_ORDER_PRICE"))
+    return stored.unionByName(arrived).groupBy(*RO_KEY).agg(last.alias("m"), F.sum("versions").alias("versions")).select(*RO_KEY, "m.*", "versions")
+
+
+def _order_table(spark: SparkSession, sink_dir: str) -> BucketTable:
+    return BucketTable(spark, sink_dir, RO_TABLE_SCHEMA, RO_KEY)
+
+
 def repair_order_latest_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str) -> None:
-    """Maintain the latest version of each repair order, merging every batch into a new table version."""
+    """Maintain the latest version of each repair order; every batch rewrites only the key buckets that it touches."""
+    table = _order_table(spark, sink_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
-            clean("DEALER_CODE").alias("DEALER_CODE"), clean("RO_NUMBER").alias("RO_NUMBER"), "src_file",
-            "src_line", "file_ts", "RO_CLOSE_DATE", "TOTAL_REPAIR_ORDER_PRICE", F.lit(1).cast("long").alias("versions"),
-        ).filter(F.col("DEALER_CODE").isNotNull() & F.col("RO_NUMBER").isNotNull())
-        prev = read_batches(spark, sink_dir, RO_TABLE_SCHEMA, before=batch_id)
-        if prev is not None:
-            last = prev.agg(F.max("batch_id").alias("b")).collect()[0].b
-            current = prev.filter(F.col("batch_id") == last).drop("batch_id") if last is not None else None
-            if current is not None:
-                rows = rows.unionByName(current)
-        merged = (
-            rows.groupBy("DEALER_CODE", "RO_NUMBER")
-            .agg(
-                F.max(F.struct(*[F.col(c) for c in ARRIVAL_ORDER], "RO_CLOSE_DATE", "TOTAL_REPAIR_ORDER_PRICE")).alias("m"),
-                F.sum("versions").alias("versions"),
-            )
-            .select("DEALER_CODE", "RO_NUMBER", "m.src_file", "m.src_line", "m.file_ts", "m.RO_CLOSE_DATE",
-                    "m.TOTAL_REPAIR_ORDER_PRICE", "versions")
-        )
-        merged.write.mode("overwrite").parquet(_batch_dir(sink_dir, batch_id))
+            *[clean(k).alias(k) for k in RO_KEY], *ARRIVAL_ORDER, "RO_CLOSE_DATE", "TOTAL_REPAIR_ORDER_PRICE", F.lit(1).cast("long").alias("versions"),
+        ).dropna(subset=RO_KEY)
+        table.merge(rows, batch_id, _latest_orders)
 
     run_batches(read_feed_stream(spark, source_dir, "repair_order_feed"), checkpoint, handle)
 
 
 def repair_order_latest_table(spark: SparkSession, sink_dir: str) -> DataFrame:
-    parts = read_batches(spark, sink_dir, RO_TABLE_SCHEMA)
-    last = parts.agg(F.max("batch_id").alias("__b"))
-    return parts.join(last, F.col("batch_id") == F.col("__b")).select(
-        "DEALER_CODE", "RO_NUMBER", "src_file", "src_line", "RO_CLOSE_DATE", "TOTAL_REPAIR_ORDER_PRICE", "versions"
-    )
+    return _order_table(spark, sink_dir).read().drop("file_ts")
 
 
 # ---------------------------------------------------------------------------
