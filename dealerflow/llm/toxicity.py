@@ -5,8 +5,9 @@ and three neighbouring words slide over the whole text, and each hands on the st
 finds, so a few words decide wherever they stand in a long text.  A logistic unit turns the
 matches into a probability.
 
-One task trains the network on a bounded sample of labelled texts with numpy.  It leaves a fifth of them out, and keeps the
-weights of the pass that does best on those.  The same fifth sets a threshold for each language.
+The network learns from every labelled text, with numpy.  The texts are dealt to learners, which all start a pass from the same
+weights; the mean of their changes makes the weights of the next pass.  A fifth of the texts is left out, and the weights that do
+best on those are kept.  The same fifth sets a threshold for each language.
 """
 
 from __future__ import annotations
@@ -15,22 +16,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealerflow.checkpoint import cut
 from dealerflow.llm.words import NOT_LETTERS, slices, words_of
 
 SLOTS = 1 << 16
 SIZE = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 16
-MAX_LABELLED = 8_000
+#: Labelled texts of one learner, about.
+LEARNER_TEXTS = 4_000
+#: Weights whose changes are averaged together.
+PIECE = 1 << 13
 BATCH = 4
 MOST_PASSES = 12
 #: Words of fewer labelled texts say nothing; else the network would learn single texts by heart.
 MIN_TEXTS = 10
-#: Passes without a better result after which training ends.
+#: Passes without a clearly better result after which training ends, and the part by which such a result lowers the loss.
 PATIENCE = 2
+CLEARLY = 0.01
 RATE = 0.1
 #: Labelled texts of each kind that a language needs for a threshold of its own.
 MIN_FOR_THRESHOLD = 20
@@ -38,17 +45,22 @@ MIN_FOR_THRESHOLD = 20
 Weights = dict[str, np.ndarray]
 
 
-def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Embedding of each word, text by text, where each text's begin and how many it has.
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Embedding of each word, text by text, and where each text's begin."""
+    words = words_of(texts, True, NOT_LETTERS)
+    return (1 + words.hashes % np.uint64(SLOTS - 1)).astype(np.uint16), words.first
+
+
+def _spaced(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Embedding of each word with gaps between the texts, where each text's begin and how many it has.
 
     Behind each text, and for a text without words, stands the embedding 0, which is always zero.
     """
-    words = words_of(texts, True, NOT_LETTERS)
-    gap = WIDTHS[-1]
-    begins = words.first[:-1] + gap * np.arange(len(texts))
-    slots = np.zeros(len(words.hashes) + gap * len(texts), np.int64)
-    slots[np.arange(len(words.hashes)) + gap * words.doc] = 1 + words.hashes % np.uint64(SLOTS - 1)
-    return slots, begins, np.maximum(np.diff(words.first), 1)
+    gap, counts = WIDTHS[-1], np.diff(first)
+    places = gap * np.arange(len(counts))
+    slots = np.zeros(len(words) + gap * len(counts), np.int64)
+    slots[np.arange(len(words)) + np.repeat(places, counts)] = words
+    return slots, first[:-1] + places, np.maximum(counts, 1)
 
 
 def _matches(weights: Weights, slots: np.ndarray) -> list[np.ndarray]:
@@ -73,7 +85,10 @@ def _probability(weights: Weights, strongest: np.ndarray) -> np.ndarray:
 
 def probabilities(weights: Weights, texts: pa.Array) -> np.ndarray:
     """Probability that each text is toxic; null and empty texts get that of a text without matches."""
-    slots, begins, counts = _slots(texts)
+    return _scores(weights, *_spaced(*_words(texts)))
+
+
+def _scores(weights: Weights, slots: np.ndarray, begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return _probability(weights, _strongest(_matches(weights, slots), begins, counts)).astype(np.float64)
 
 
@@ -117,35 +132,101 @@ def _step(weights: Weights, seen: Weights, slots: np.ndarray, begins: np.ndarray
     move("embeddings", total[own > 0], own[own > 0])
 
 
-def _learn(table: pa.Table) -> pa.Table:
-    """Weights learnt from labelled texts (``text``, ``label``, ``order``), one row for each array."""
-    table = table.sort_by("order")
-    left_out = _left_out(table["order"].to_numpy())
-    learnt, tested = (table.filter(pa.array(x)).combine_chunks() for x in (~left_out, left_out))
-    batches = [(*_slots(part["text"].combine_chunks()), part["label"].to_numpy().astype(np.float32))
-               for part in (learnt.slice(i, BATCH) for i in range(0, len(learnt), BATCH))]
-    random = np.random.default_rng(1)
-    weights = best = _start(random)
-    seen = {name: np.full_like(w, 1e-4) for name, w in weights.items()}
-    texts_with = sum(np.bincount(np.unique(np.repeat(np.arange(len(n)), np.diff(np.append(b, len(s)))) * SLOTS + s) % SLOTS, minlength=SLOTS)
-                     for s, b, n, _ in batches) if batches else np.zeros(SLOTS)
-    rare = texts_with < MIN_TEXTS
-    weights["embeddings"][rare] = 0
-    for slots, *_ in batches:
-        slots[rare[slots]] = 0
-    lowest, since = np.inf, 0
-    for _ in range(MOST_PASSES):
-        for i in random.permutation(len(batches)):
-            _step(weights, seen, *batches[i])
-        p = np.concatenate([np.empty(0), *(probabilities(weights, part.column("text")) for b in tested.to_batches() for part in slices(b))])
-        loss = -np.log(np.clip(np.where(tested["label"].to_numpy() == 1, p, 1 - p), 1e-6, None)).mean() if len(p) else 0
-        since += 1
-        if loss < lowest:
-            best, lowest, since = {name: w.copy() for name, w in weights.items()}, loss, 0
-        elif since == PATIENCE:
-            break
-    return pa.table({"name": list(best), "shape": [w.shape for w in best.values()], "data": [w.tobytes() for w in best.values()]},
-                    pa.schema([("name", pa.string()), ("shape", pa.list_(pa.int32())), ("data", pa.binary())]))
+def _flat(weights: Weights) -> np.ndarray:
+    return np.concatenate([w.ravel() for w in weights.values()])
+
+
+def _shaped(flat: np.ndarray, like: Weights) -> Weights:
+    ends = np.cumsum([w.size for w in like.values()])
+    return {name: part.reshape(w.shape).copy() for (name, w), part in zip(like.items(), np.split(flat, ends[:-1]))}
+
+
+def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``learner``, ``order`` and ``label`` of each text with the embeddings of its words."""
+    for part in (p for batch in batches for p in slices(batch)):
+        words, first = _words(part.column("text"))
+        lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(words.view(np.int16)))
+        yield part.select(["learner", "order", "label"]).append_column("words", lists)
+
+
+def _by_learner(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The texts of each learner, from rows sorted by ``learner``."""
+    held, now = [], None
+    for batch in batches:
+        learners = batch.column("learner").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(learners)) + 1), len(learners)] if len(learners) else []
+        for a, b in zip(edges, edges[1:]):
+            if held and learners[a] != now:
+                yield now, pa.Table.from_batches(held)
+                held = []
+            now = int(learners[a])
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield now, pa.Table.from_batches(held)
+
+
+def _batches(texts: pa.Table, size: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Spaced embeddings and labels of every ``size`` texts."""
+    texts = texts.combine_chunks()
+    out = []
+    for part in (texts.slice(i, size).combine_chunks() for i in range(0, len(texts), size)):
+        words = part["words"].chunk(0)
+        first = words.offsets.to_numpy().astype(np.int64)
+        values = words.flatten().to_numpy(zero_copy_only=False).astype(np.int16).view(np.uint16)
+        out.append((*_spaced(values, first - first[0]), part["label"].to_numpy().astype(np.float32)))
+    return out
+
+
+def _learn(texts: pa.Table, weights: Weights, seen: Weights, rare: np.ndarray, random: np.random.Generator) -> tuple[float, int]:
+    """One pass over a learner's texts, which changes ``weights`` and ``seen``.
+
+    Returns the loss that the weights had before on the texts left out, and the number of these.
+    """
+    left_out = _left_out(texts["order"].to_numpy())
+    loss = 0.0
+    for *spaced, labels in _batches(texts.filter(pa.array(left_out)), 64):
+        p = _scores(weights, *spaced)
+        loss -= np.log(np.clip(np.where(labels == 1, p, 1 - p), 1e-6, None)).sum(dtype=np.float64)
+    batches = _batches(texts.filter(pa.array(~left_out)), BATCH)
+    for i in random.permutation(len(batches)):
+        slots, *others = batches[i]
+        _step(weights, seen, np.where(rare[slots], 0, slots), *others)
+    return float(loss), int(left_out.sum())
+
+
+def _mean_change(table: pa.Table) -> pa.Table:
+    """The mean change of each weight of a piece over the learners that changed it."""
+    table = table.sort_by("learner")
+    total, moved = np.zeros(1), np.zeros(1)
+    for data in table["change"]:
+        change = np.frombuffer(data.as_buffer(), np.float32)
+        total, moved = total + change, moved + (change != 0)
+    mean = (total / np.maximum(moved, 1)).astype(np.float32)
+    return pa.table({"piece": table["piece"][:1], "change": pa.array([mean.tobytes()], pa.binary()),
+                     "loss": [sum(table["loss"].to_pylist())], "tested": [sum(table["tested"].to_pylist())]})
+
+
+def _pass(texts: DataFrame, weights: Weights, seen: Weights, rare: np.ndarray, number: int) -> tuple[Weights, Weights, float]:
+    """Weights and seen gradients after all learners' pass, and the mean loss before it on the texts left out."""
+    held = texts.sparkSession.sparkContext.broadcast((weights, seen, rare))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = np.concatenate([_flat(w) for w in held.value[:2]])
+        for learner, own in _by_learner(batches):
+            now = [{name: w.copy() for name, w in part.items()} for part in held.value[:2]]
+            loss, tested = _learn(own.sort_by("order"), *now, held.value[2], np.random.default_rng((1, number, learner)))
+            change = np.concatenate([_flat(w) for w in now]) - before
+            pieces = [change[i : i + PIECE].tobytes() for i in range(0, len(change), PIECE)]
+            n = len(pieces)
+            yield pa.record_batch([pa.array(range(n), pa.int32()), pa.array([learner] * n, pa.int32()), pa.array(pieces, pa.binary()),
+                                   pa.array([loss] * n), pa.array([tested] * n, pa.int64())], ["piece", "learner", "change", "loss", "tested"])
+
+    changes = texts.mapInArrow(learn, "piece int, learner int, change binary, loss double, tested long")
+    rows = changes.groupBy("piece").applyInArrow(_mean_change, "piece int, change binary, loss double, tested long").collect()  # 4 MB
+    held.unpersist()
+    change = np.concatenate([np.frombuffer(r.change, np.float32) for r in sorted(rows, key=lambda r: r.piece)])
+    now = np.split(np.concatenate([_flat(weights), _flat(seen)]) + change, 2)
+    return _shaped(now[0], weights), _shaped(now[1], seen), rows[0].loss / max(rows[0].tested, 1)
 
 
 def _left_out(order):
@@ -154,22 +235,41 @@ def _left_out(order):
 
 
 def train(labelled: DataFrame) -> Weights:
-    """Weights learnt from ``labelled`` (of ``labelled_sample``).  Without any, no text counts as toxic."""
-    rows = labelled.select("text", "label", "order").groupBy().applyInArrow(_learn, "name string, shape array<int>, data binary").collect()  # 2 MB
-    if not rows:
-        return {**_start(np.random.default_rng(1)), "constant": np.full(1, -30, np.float32), "output": np.zeros(FILTERS * len(WIDTHS), np.float32)}
-    return {r.name: np.frombuffer(r.data, np.float32).reshape(r.shape) for r in rows}
+    """Weights learnt from all of ``labelled`` (of ``labelled_sample``).  Without any, no text counts as toxic."""
+    weights = _start(np.random.default_rng(1))
+    learners = -(-labelled.count() // LEARNER_TEXTS)
+    if not learners:
+        return {**weights, "constant": np.full(1, -30, np.float32), "output": np.zeros(FILTERS * len(WIDTHS), np.float32)}
+    dealt = labelled.select(F.pmod(F.xxhash64("order"), F.lit(learners)).cast("int").alias("learner"), "order", "label", "text")
+    spelled = dealt.mapInArrow(_spelled, "learner int, order long, label int, words array<short>")
+    texts = spelled.repartition(learners, "learner").sortWithinPartitions("learner").persist(StorageLevel.DISK_ONLY)
+    known = texts.filter(~_left_out(F.col("order"))).select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    rare = np.ones(SLOTS, bool)
+    rare[[r.word % SLOTS for r in known.filter(F.col("count") >= MIN_TEXTS).collect()]] = False  # SLOTS rows at most
+    weights["embeddings"][rare] = 0
+    seen = {name: np.full_like(w, 1e-4) for name, w in weights.items()}
+    best, lowest, since = weights, np.inf, 0
+    for number in range(MOST_PASSES + 1):
+        after, seen, loss = _pass(texts, weights, seen, rare, number)
+        if number:
+            since = 0 if loss < lowest * (1 - CLEARLY) else since + 1
+            if loss < lowest:
+                best, lowest = weights, loss
+            if since == PATIENCE:
+                break
+        weights = after
+    texts.unpersist()
+    return best
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> DataFrame:
-    """``doc_id``, ``text``, ``lang``, ``label`` and ``order`` of the ``MAX_LABELLED`` labelled documents with the lowest hashes.
+    """``doc_id``, ``text``, ``lang``, ``label`` and ``order`` (a hash) of every labelled document.
 
     ``usable`` limits which ``doc_id`` may be learnt from.  Ids with several labels get the greatest.
     """
     ids = labels.filter("toxic in (0, 1) and doc_id is not null")
-    ids = (ids if usable is None else ids.filter(usable)).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    drawn = ids.withColumn("order", F.xxhash64("doc_id")).orderBy("order").limit(MAX_LABELLED)
-    return docs.select("doc_id", "text", "lang").join(drawn, "doc_id")
+    ids = (ids if usable is None else ids.filter(usable)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    return docs.select("doc_id", "text", "lang").join(ids.withColumn("order", F.xxhash64("doc_id")), "doc_id")
 
 
 def score_toxicity(docs: DataFrame, weights: Weights) -> DataFrame:
@@ -192,10 +292,11 @@ def language_thresholds(labelled: DataFrame, weights: Weights) -> DataFrame:
     Languages with fewer than ``MIN_FOR_THRESHOLD`` of either label among them have none.
     """
     tested = score_toxicity(labelled.filter(_left_out(F.col("order"))).select("lang", "label", "text"), weights)
+    counts = tested.groupBy("lang", "score").agg(F.sum("label").alias("label"), F.count("*").alias("texts"))
     above = Window.partitionBy("lang").orderBy(F.desc("score"))
     toxic = F.sum("label").over(Window.partitionBy("lang"))
-    ranked = tested.select("lang", "score", toxic.alias("toxic"), F.count("*").over(Window.partitionBy("lang")).alias("n"), (
-        2 * F.sum("label").over(above) / (F.count("*").over(above) + toxic)).alias("f1"))
+    ranked = counts.select("lang", "score", toxic.alias("toxic"), F.sum("texts").over(Window.partitionBy("lang")).alias("n"), (
+        2 * F.sum("label").over(above) / (F.sum("texts").over(above) + toxic)).alias("f1"))
     enough = ranked.filter((F.col("toxic") >= MIN_FOR_THRESHOLD) & (F.col("n") - F.col("toxic") >= MIN_FOR_THRESHOLD))
     return enough.groupBy("lang").agg(F.max_by("score", F.struct("f1", "score")).alias("threshold"))
 
@@ -220,7 +321,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     ``predicted`` tells whether the score is 0.5 or more, whatever the language, and ``toxic`` whether it reaches the language's threshold.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    labelled = labelled_sample(docs, spark.read.parquet(f"{folder}/labels.parquet"), ~_held_out(F.col("doc_id")))
+    labelled = cut(labelled_sample(docs, spark.read.parquet(f"{folder}/labels.parquet"), ~_held_out(F.col("doc_id"))))
     weights = train(labelled)
     return flag_toxic(docs, weights, language_thresholds(labelled, weights)).select(
         "doc_id", F.coalesce(_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",

@@ -38,3 +38,18 @@ def test_without_labels_nothing_is_toxic(spark):
     labelled = labelled_sample(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     weights = train(labelled)
     assert not flag_toxic(docs, weights, language_thresholds(labelled, weights)).first().toxic
+
+
+def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEARNER_TEXTS", 2_000)
+    rng = random.Random(2)
+    marks = ["vile", "vilest", "viler"]  # the last two stand in few texts
+    def text(i):
+        words = rng.choices([f"word{chr(97 + k)}" for k in range(26)], k=rng.randrange(3, 20))
+        return " ".join(words + [marks[0 if i % 100 else 1 + i // 100 % 2]] * (i % 4 == 0))
+    docs = spark.createDataFrame([(i, text(i), "en", "x", 1) for i in range(9_000)], SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(9_000)], "doc_id long, toxic int")
+    labelled = labelled_sample(docs, labels)
+    assert labelled.count() == 9_000
+    got = {r.doc_id: r.score >= 0.5 for r in score_toxicity(docs, train(labelled)).collect()}
+    assert all(got[i] == (i % 4 == 0) for i in got)
