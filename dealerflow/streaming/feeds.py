@@ -30,7 +30,10 @@ from dealerflow.sources.tables import ARRIVAL_ORDER, FEED_COLUMNS, SCHEMAS
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, feed: str, files_per_batch: int = 1) -> DataFrame:
-    """Delivery files of ``feed`` under ``source_dir`` as a stream, with the declared schema."""
+    """Delivery files of ``feed`` under ``source_dir`` as a stream, with the declared schema.
+
+    A delivery that comes as several files belongs in one batch; ``files_per_batch`` is then their number.
+    """
     return (
         spark.readStream.schema(SCHEMAS[feed])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -75,6 +78,7 @@ def invoice_verdict_stream(
     sink_dir: str,
     checkpoint: str,
     sysdate: int = RUN_TIME_MS,
+    files_per_batch: int = 1,
 ) -> None:
     """Validate invoice delivery files as they arrive; each line's verdict is appended once.
 
@@ -113,7 +117,7 @@ def invoice_verdict_stream(
         new_keys = keyed.filter(F.col("__old").isNull()).select("h1", "h2").distinct()
         new_keys.write.mode("overwrite").parquet(_batch_dir(seen_root, batch_id))
 
-    run_batches(read_feed_stream(spark, source_dir, "invoice_feed"), checkpoint, handle)
+    run_batches(read_feed_stream(spark, source_dir, "invoice_feed", files_per_batch), checkpoint, handle)
 
 
 def invoice_stream_output(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -135,7 +139,7 @@ def _daily_sums(parts: DataFrame) -> DataFrame:
     )
 
 
-def dealer_daily_totals_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str) -> None:
+def dealer_daily_totals_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Totals of invoice lines and net price per dealer and delivery day, each day's once it is finished.
 
     A day is finished when a later one has arrived.  Each batch reads only the unfinished totals that
@@ -157,7 +161,7 @@ def dealer_daily_totals_stream(spark: SparkSession, source_dir: str, sink_dir: s
         totals = _daily_sums(parts).crossJoin(latest).withColumn("finished", finished).drop("latest")
         totals.write.mode("overwrite").parquet(_batch_dir(sink_dir, batch_id))
 
-    run_batches(read_feed_stream(spark, source_dir, "invoice_feed"), checkpoint, handle)
+    run_batches(read_feed_stream(spark, source_dir, "invoice_feed", files_per_batch), checkpoint, handle)
 
 
 def dealer_daily_totals(spark: SparkSession, sink_dir: str, final_only: bool = False) -> DataFrame:
@@ -188,7 +192,7 @@ def _order_table(spark: SparkSession, sink_dir: str) -> BucketTable:
     return BucketTable(spark, sink_dir, RO_TABLE_SCHEMA, RO_KEY)
 
 
-def repair_order_latest_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str) -> None:
+def repair_order_latest_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Maintain the latest version of each repair order; every batch rewrites only the key buckets that it touches."""
     table = _order_table(spark, sink_dir)
 
@@ -198,7 +202,7 @@ def repair_order_latest_stream(spark: SparkSession, source_dir: str, sink_dir: s
         ).dropna(subset=RO_KEY)
         table.merge(rows, batch_id, _latest_orders)
 
-    run_batches(read_feed_stream(spark, source_dir, "repair_order_feed"), checkpoint, handle)
+    run_batches(read_feed_stream(spark, source_dir, "repair_order_feed", files_per_batch), checkpoint, handle)
 
 
 def repair_order_latest_table(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -212,7 +216,7 @@ def repair_order_latest_table(spark: SparkSession, sink_dir: str) -> DataFrame:
 DEDUP_SCHEMA = "h1 long, h2 long, src_file string, src_line long, DLR_CODE string, DEAL_NUMBER string, VIN string, n long"
 
 
-def sales_dedup_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str) -> None:
+def sales_dedup_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Pass on the first row of each distinct raw line content once; count all copies per content."""
     raw_cols = list(FEED_COLUMNS["vehicle_sales_feed"])
 
@@ -238,7 +242,7 @@ def sales_dedup_stream(spark: SparkSession, source_dir: str, sink_dir: str, chec
             per_content = fresh.unionByName(repeats)
         per_content.write.mode("overwrite").parquet(_batch_dir(sink_dir, batch_id))
 
-    run_batches(read_feed_stream(spark, source_dir, "vehicle_sales_feed"), checkpoint, handle)
+    run_batches(read_feed_stream(spark, source_dir, "vehicle_sales_feed", files_per_batch), checkpoint, handle)
 
 
 def sales_dedup_output(spark: SparkSession, sink_dir: str) -> DataFrame:
