@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealerflow.checkpoint import cut
 from dealerflow.functions.text import clean, digits_only
-from dealerflow.operators.graph import connected_components
+from dealerflow.operators.graph import component_roots, connected_components
 from dealerflow.sources.tables import Tables
 
 
@@ -58,22 +59,21 @@ def customer_records(t: Tables) -> DataFrame:
     return sales.unionByName(invoices).unionByName(service).filter(F.col("record_id").isNotNull()).distinct()
 
 
+def record_links(recs: DataFrame) -> DataFrame:
+    """(``src``, ``dst``): the records of each shared contact of ``recs`` (distinct ``record_id``, ``contact``) with the smallest of them.
+
+    A contact of a single record links nothing, and most are of that kind.
+    """
+    shared = recs.filter("contact is not null").groupBy("contact").agg(
+        F.min("record_id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("contact", "first")
+    return recs.join(shared, "contact").filter("record_id != first").select(F.col("record_id").alias("src"), F.col("first").alias("dst"))
+
+
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Customer records linked through shared contacts, grouped transitively into identities."""
-    recs = customer_records(Tables(spark, root))
-    record_nodes = recs.select(F.col("record_id").alias("node")).distinct().withColumn("label", F.col("node"))
-    contact_nodes = (
-        recs.filter(F.col("contact").isNotNull())
-        .select(F.concat(F.lit("\u0000"), F.col("contact")).alias("node"))
-        .distinct()
-        .withColumn("label", F.lit(None).cast("string"))
-    )
-    edges = recs.filter(F.col("contact").isNotNull()).select(
-        F.col("record_id").alias("src"), F.concat(F.lit("\u0000"), F.col("contact")).alias("dst")
-    )
-    comp = connected_components(record_nodes.unionByName(contact_nodes), edges)
-    records = comp.join(record_nodes.select("node"), "node", "left_semi")
-    sizes = records.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return records.join(sizes, "component").select(
-        F.col("node").alias("record_id"), F.col("component").alias("cluster_id"), "cluster_size"
-    )
+    recs = cut(customer_records(Tables(spark, root)))
+    roots = component_roots(record_links(recs)).withColumnRenamed("node", "record_id")
+    records = cut(recs.select("record_id").distinct().join(roots, "record_id", "left").select(
+        "record_id", F.coalesce("root", "record_id").alias("cluster_id")))
+    sizes = records.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return records.join(sizes, "cluster_id").select("record_id", "cluster_id", "cluster_size")
