@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealerflow.operators.graph import connected_components
 from dealerflow.operators.lookup import dealer_names, lookup, match_earlier
-from dealerflow.operators.order import content_key, latest_per_key, mark_copies, pick_per_key
+from dealerflow.operators.order import content_key, latest_per_key, mark_copies, mark_repeats, pick_per_key
 from dealerflow.operators.rules import NOTE, SET, Rule, apply_rules
 
 T0 = datetime(2024, 1, 1)
@@ -35,6 +35,16 @@ def test_mark_copies_keeps_rows_and_flags_all_but_first(spark):
     assert sorted(r.copies for r in out if r.a == "x") == [4, 4, 4, 4]
 
 
+def test_mark_repeats_flags_contents_that_were_seen_earlier(spark):
+    key = ("k1", "k2")
+    rows = [("x", "1", "f2", 1, T1), ("y", None, "f2", 2, T1), ("y", None, "f2", 3, T1), ("z", "1", "f2", 4, T1)]
+    earlier = [("x", "1", "f1", 1, T0), ("x", "1", "f1", 2, T0), ("w", "1", "f1", 3, T0)]
+    keyed, seen = (feed(spark, r).select("*", *content_key(["a", "b"], key)) for r in (rows, earlier))
+    out = mark_repeats(keyed, key, seen=seen)
+    assert out.columns == [*keyed.columns, "IsDuplicate"]
+    assert sorted((r.src_line, r.IsDuplicate) for r in out.collect()) == [(1, "Y"), (2, "N"), (3, "Y"), (4, "N")]
+
+
 def test_mark_copies_identical_first_rows_give_one_original(spark):
     rows = [("x", "1", "f1", 1, T0)] * 5
     out = mark_copies(feed(spark, rows), ["a", "b"]).collect()
