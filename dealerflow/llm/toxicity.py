@@ -29,6 +29,8 @@ WIDTHS = (1, 2, 3)
 FILTERS = 16
 #: Labelled texts of one learner, about.
 LEARNER_TEXTS = 4_000
+#: Groups of 64 bits that tell which documents may have a label.
+MARKS = 1 << 20
 #: Weights whose changes are averaged together.
 PIECE = 1 << 13
 BATCH = 4
@@ -198,9 +200,8 @@ def _mean_change(table: pa.Table) -> pa.Table:
     """The mean change of each weight of a piece over the learners that changed it."""
     table = table.sort_by("learner")
     total, moved = np.zeros(1), np.zeros(1)
-    for data in table["change"]:
-        change = np.frombuffer(data.as_buffer(), np.float32)
-        total, moved = total + change, moved + (change != 0)
+    for change, learners in zip(table["change"], table["moved"]):
+        total, moved = total + np.frombuffer(change.as_buffer(), np.float32), moved + np.frombuffer(learners.as_buffer(), np.int32)
     mean = (total / np.maximum(moved, 1)).astype(np.float32)
     return pa.table({"piece": table["piece"][:1], "change": pa.array([mean.tobytes()], pa.binary()),
                      "loss": [sum(table["loss"].to_pylist())], "tested": [sum(table["tested"].to_pylist())]})
@@ -212,16 +213,21 @@ def _pass(texts: DataFrame, weights: Weights, seen: Weights, rare: np.ndarray, n
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = np.concatenate([_flat(w) for w in held.value[:2]])
+        total, moved = np.zeros(len(before)), np.zeros(len(before), np.int32)
+        learner, losses, texts_tested = None, 0.0, 0
         for learner, own in _by_learner(batches):
             now = [{name: w.copy() for name, w in part.items()} for part in held.value[:2]]
             loss, tested = _learn(own.sort_by("order"), *now, held.value[2], np.random.default_rng((1, number, learner)))
             change = np.concatenate([_flat(w) for w in now]) - before
-            pieces = [change[i : i + PIECE].tobytes() for i in range(0, len(change), PIECE)]
-            n = len(pieces)
-            yield pa.record_batch([pa.array(range(n), pa.int32()), pa.array([learner] * n, pa.int32()), pa.array(pieces, pa.binary()),
-                                   pa.array([loss] * n), pa.array([tested] * n, pa.int64())], ["piece", "learner", "change", "loss", "tested"])
-
-    changes = texts.mapInArrow(learn, "piece int, learner int, change binary, loss double, tested long")
+            total, moved, losses, texts_tested = total + change, moved + (change != 0), losses + loss, texts_tested + tested
+        if learner is None:
+            return
+        pieces = [[x[i : i + PIECE].tobytes() for i in range(0, len(x), PIECE)] for x in (total.astype(np.float32), moved)]
+        n = len(pieces[0])
+        yield pa.record_batch([pa.array(range(n), pa.int32()), pa.array([learner] * n, pa.int32()), *(pa.array(p, pa.binary()) for p in pieces),
+                               pa.array([losses] * n), pa.array([texts_tested] * n, pa.int64())], ["piece", "learner", "change", "moved", "loss", "tested"])
+
+    changes = texts.mapInArrow(learn, "piece int, learner int, change binary, moved binary, loss double, tested long")
     rows = changes.groupBy("piece").applyInArrow(_mean_change, "piece int, change binary, loss double, tested long").collect()  # 4 MB
     held.unpersist()
     change = np.concatenate([np.frombuffer(r.change, np.float32) for r in sorted(rows, key=lambda r: r.piece)])
@@ -242,7 +248,8 @@ def train(labelled: DataFrame) -> Weights:
         return {**weights, "constant": np.full(1, -30, np.float32), "output": np.zeros(FILTERS * len(WIDTHS), np.float32)}
     dealt = labelled.select(F.pmod(F.xxhash64("order"), F.lit(learners)).cast("int").alias("learner"), "order", "label", "text")
     spelled = dealt.mapInArrow(_spelled, "learner int, order long, label int, words array<short>")
-    texts = spelled.repartition(learners, "learner").sortWithinPartitions("learner").persist(StorageLevel.DISK_ONLY)
+    tasks = min(learners, labelled.sparkSession.sparkContext.defaultParallelism)  # each hands on one change for all its learners
+    texts = spelled.repartition(tasks, "learner").sortWithinPartitions("learner").persist(StorageLevel.DISK_ONLY)
     known = texts.filter(~_left_out(F.col("order"))).select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
     rare = np.ones(SLOTS, bool)
     rare[[r.word % SLOTS for r in known.filter(F.col("count") >= MIN_TEXTS).collect()]] = False  # SLOTS rows at most
@@ -262,6 +269,14 @@ def train(labelled: DataFrame) -> Weights:
     return best
 
 
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows whose ``doc_id`` isn't in ``ids``, so that their texts needn't be shuffled for a join."""
+    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * MARKS))
+    marks = ids.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("mark")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
+    marked = docs.withColumn("bit", bit).withColumn("mark", F.expr("bit div 64")).join(F.broadcast(marks), "mark")  # MARKS rows at most
+    return marked.filter("getbit(bits, int(bit % 64)) = 1").select(*docs.columns)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``label`` and ``order`` (a hash) of every labelled document.
 
@@ -269,7 +284,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column | None =
     """
     ids = labels.filter("toxic in (0, 1) and doc_id is not null")
     ids = (ids if usable is None else ids.filter(usable)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    return docs.select("doc_id", "text", "lang").join(ids.withColumn("order", F.xxhash64("doc_id")), "doc_id")
+    ids = cut(ids.withColumn("order", F.xxhash64("doc_id")))
+    return _likely(docs.select("doc_id", "text", "lang"), ids).join(ids, "doc_id")
 
 
 def score_toxicity(docs: DataFrame, weights: Weights) -> DataFrame:

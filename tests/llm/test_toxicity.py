@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from dealerflow.llm import toxicity
 from dealerflow.llm.toxicity import flag_toxic, labelled_sample, language_thresholds, score_toxicity, train
@@ -53,3 +54,26 @@ def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
     assert labelled.count() == 9_000
     got = {r.doc_id: r.score >= 0.5 for r in score_toxicity(docs, train(labelled)).collect()}
     assert all(got[i] == (i % 4 == 0) for i in got)
+
+
+def test_tasks_hand_on_one_change_for_all_their_learners(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEARNER_TEXTS", 20)
+    monkeypatch.setattr(toxicity, "MOST_PASSES", 0)
+    tables = []
+    def handed_on(texts, *others, run=toxicity._pass):
+        tables.append(texts.rdd.getNumPartitions())
+        return run(texts, *others)
+    monkeypatch.setattr(toxicity, "_pass", handed_on)
+    docs = spark.createDataFrame([(i, f"worda {'vile' * (i % 2)}", "en", "x", 1) for i in range(1_000)], SCHEMA)
+    train(labelled_sample(docs, spark.createDataFrame([(i, i % 2) for i in range(1_000)], "doc_id long, toxic int")))
+    assert tables == [spark.sparkContext.defaultParallelism]
+
+
+@pytest.mark.parametrize("marks", [1, 1 << 20])
+def test_unlabelled_texts_are_left_out_before_the_join(spark, monkeypatch, marks):
+    monkeypatch.setattr(toxicity, "MARKS", marks)
+    docs = spark.createDataFrame([(i, f"text {i}", "en", "x", 1) for i in [*range(-500, 500), None, 7]], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(-500, 500, 5)], "doc_id long, toxic int")
+    assert sorted(r.doc_id for r in labelled_sample(docs, labels).collect()) == list(range(-500, 500, 5))
+    likely = toxicity._likely(docs, labels)
+    assert likely.columns == docs.columns and (marks == 1 or likely.count() < 210)
