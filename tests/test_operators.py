@@ -45,6 +45,17 @@ def test_mark_repeats_flags_contents_that_were_seen_earlier(spark):
     assert sorted((r.src_line, r.IsDuplicate) for r in out.collect()) == [(1, "Y"), (2, "N"), (3, "Y"), (4, "N")]
 
 
+def test_looking_up_by_content_shuffles_whole_rows_once(spark, shuffled_joins):
+    key = ("k1", "k2")
+    rows = [("x", "1", "f", 1, T0), ("x", "1", "f", 2, T0), ("y", "1", "f", 3, T0), (None, "1", "f", 4, T0), (None, "1", "f", 4, T0)]
+    keyed = feed(spark, rows).withColumn("rest", F.concat("src_file", "src_line")).select("*", *content_key(["a", "b"], key))
+    earlier = spark.createDataFrame([("x", 7), ("z", 8)], "a string, found int")
+    out = mark_repeats(keyed, key, look_up=lambda contents: match_earlier(contents, earlier, ["a"]), look_up_by=["a"])
+    assert out.columns == [*keyed.columns, "IsDuplicate", "found"]
+    assert sorted((r.src_line, r.rest, r.IsDuplicate, r.found) for r in out.collect()) == [
+        (1, "f1", "N", 7), (2, "f2", "Y", 7), (3, "f3", "N", None), (4, "f4", "N", None), (4, "f4", "Y", None)]
+
+
 def test_mark_copies_identical_first_rows_give_one_original(spark):
     rows = [("x", "1", "f1", 1, T0)] * 5
     out = mark_copies(feed(spark, rows), ["a", "b"]).collect()
