@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from dealerflow.functions.parse import MDY, parse_date_millis, parse_signed_decimal, millis_to_date, year_month
 from dealerflow.functions.text import clean, field, is_blank, split_items
 from dealerflow.operators.lookup import dealer_names, lookup, match_earlier
-from dealerflow.operators.order import latest_per_key, mark_copies, pick_per_key
+from dealerflow.operators.order import content_key, latest_per_key, mark_copies, mark_repeats, pick_per_key
 from dealerflow.operators.rules import NOTE, Rule, apply_rules
 from dealerflow.operators.sequence import consecutive_changes
 from dealerflow.plans.common import cleaned_feed, current_versions
@@ -83,8 +83,10 @@ def validate_sales(feed: DataFrame, dealer_master: DataFrame, sales_history: Dat
     Steps: clean, mark copies, parse the purchase order date, look up the dealer
     name and the previous purchase order date, then apply the rules.
     """
-    cleaned = cleaned_feed(feed, "vehicle_sales_feed")
-    marked = mark_copies(cleaned, VEHICLE_SALES_COLUMNS)
+    key = ("__h1", "__h2")
+    cleaned = cleaned_feed(feed, "vehicle_sales_feed").select("*", *content_key(VEHICLE_SALES_COLUMNS, key))
+    earlier = previous_po_dates(sales_history)
+    marked = mark_repeats(cleaned, key, look_up=lambda contents: match_earlier(contents, earlier, DEAL_KEY), look_up_by=DEAL_KEY).drop(*key)
     parsed = marked.withColumns(
         {
             "PURCHASE_ORDER_TEXT": F.col("PURCHASE_ORDER_DATE"),
@@ -92,8 +94,8 @@ def validate_sales(feed: DataFrame, dealer_master: DataFrame, sales_history: Dat
         }
     )
     with_dealer = lookup(parsed, dealer_names(dealer_master), "DLR_CODE")
-    with_prev = match_earlier(with_dealer, previous_po_dates(sales_history), DEAL_KEY)
-    return apply_rules(with_prev, SALES_RULES)
+    previous = "PREV_PURCHASE_ORDER_DATE"
+    return apply_rules(with_dealer.select(*[c for c in with_dealer.columns if c != previous], previous), SALES_RULES)
 
 
 def sales_status(tables: Tables) -> DataFrame:
