@@ -7,8 +7,8 @@ The libraries report spans in characters, which cut most of the text right away.
 share a character: parts of one between byte-level tokens, or single bytes that stand in for a rare one.
 Those are cut by the lengths of their decoded bytes.
 
-Neither vocabulary has a token that goes on from a word into the space behind it (checked when they are
-read), so texts are aligned word by word, and each worker aligns usual words once.
+Neither vocabulary has a token that goes on from a word into the space or punctuation behind it, or over a line's
+end (checked when they are read), so texts are aligned word by word, and each worker aligns usual words once.
 """
 
 from __future__ import annotations
@@ -18,23 +18,28 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from dealerflow.checkpoint import cut
 from dealerflow.llm.bpe import SPACE, byte_symbols
 from dealerflow.llm.words import slices
 
-_OTHER_SPACE = SPACE.replace(" ", "", 1)
-#: A word with the white space before it; only a plain space behind a word starts the next one.
-WORDS = re.compile(rf"[{SPACE}]*[^{SPACE}]+(?:[{_OTHER_SPACE}][{SPACE}]*[^{SPACE}]+)*(?:[{SPACE}]+\Z)?|[{SPACE}]+\Z")
-KEPT_WORDS = 250_000
+_OTHER_SPACE = SPACE.replace(r"\t-\r ", r"\t\v-\r")
+_LETTER = "0-9A-Za-zÀ-ÖØ-öø-ɏ"  # and digits
+#: White space, punctuation and letters, in this order.  Other characters, and white space but for plain spaces and
+#: line feeds, may share a token with what stands before them, and go on with the word.
+WORDS = re.compile(rf"[{SPACE}]*[^{SPACE}{_LETTER}]*[{_LETTER}]*"
+                   rf"(?:(?:[{_OTHER_SPACE}][{SPACE}]*|[^{SPACE}{_LETTER}\x00-\x7F])[^{SPACE}{_LETTER}]*[{_LETTER}]*)*(?:\n(?=[^{SPACE}]))?")
+#: What no token may hold if words are to be encoded one by one.
+_BEYOND = re.compile(rf"[^{SPACE}][ \n]|[{_LETTER}](?![{_LETTER}])[\x00-\x7F]|\n[^{SPACE}]")
+KEPT_WORDS = 500_000
 LEARNT_AT_ONCE = 5_000
 #: Pairings that every worker holds, at 17 bytes each; the counts of rarer ones are joined.
 USUAL_PAIRS = 1 << 20
@@ -77,6 +82,14 @@ def token_ends(spans: np.ndarray, lengths: np.ndarray, last: np.ndarray, places:
     return known + ends
 
 
+class Places(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        return place
+
+
 class Aligner:
     """Aligns a byte-level BPE tokenizer (JSON content) with a SentencePiece model (bytes) that puts a space
     before each text."""
@@ -87,40 +100,48 @@ class Aligner:
         self.a.no_padding()
         self.a.no_truncation()
         self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=pieces)
+        model = sentencepiece_model_pb2.ModelProto.FromString(pieces)
+        model.normalizer_spec.add_dummy_prefix = False  # texts are given with their space
+        self.b = SentencePieceProcessor(model_proto=model.SerializeToString())
         byte_of = {c: b for b, c in enumerate(byte_symbols())}
         strings_a = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
         strings_b = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_a = pa.array([bytes(byte_of.get(c, 0) for c in s) for s in strings_a])
         self.bytes_b = pa.array([bytes.fromhex(m[1]) if (m := _BYTE.fullmatch(s)) else s.replace("▁", " ").encode() for s in strings_b])
-        beyond = re.compile(rf"[^{SPACE}] ")
-        self.by_word = not any(beyond.search(b.as_py().decode("utf-8", "ignore")) for t in (self.bytes_a, self.bytes_b) for b in t)
+        special_a = self.a.get_added_tokens_decoder()
+        texts = [b for i, b in enumerate(self.bytes_a.to_pylist()) if i not in special_a]
+        texts += [b for i, b in enumerate(self.bytes_b.to_pylist()) if not (self.b.is_control(i) or self.b.is_unknown(i))]
+        self.by_word = not any(_BEYOND.search(b.decode("utf-8", "ignore")) for b in texts)
         self.written = pa.array([f"{i}{sign}" for i in range(max(len(strings_a), len(strings_b))) for sign in ",|;"])
-        self.forget()
-
-    def forget(self) -> None:
         none = np.empty(0, np.int64)
-        self.place: dict[str, int] = {}
+        self.place = Places()
         self.tokens_a = self.tokens_b = Tokens(none, none, none)
-        self.sizes, self.spelled = none, np.empty(0, bool)
+        self.sizes, self.uses, self.spelled = none, none, np.empty(0, bool)
+
+    def forget(self) -> None:
+        """Keep the words that were used most, half of ``KEPT_WORDS`` at most, and none that was used once."""
+        kept = np.argsort(-self.uses, kind="stable")[: KEPT_WORDS // 2]
+        kept = np.sort(kept[self.uses[kept] > 1])
+        wanted = np.zeros(len(self.uses), bool)
+        wanted[kept] = True
+        self.place = Places(zip(compress(self.place, wanted), range(len(kept))))
+        none = np.zeros(len(kept), np.int64)
+        self.tokens_a, self.tokens_b = (Tokens(*t.of(kept, none), t.counts[kept]) for t in (self.tokens_a, self.tokens_b))
+        self.sizes, self.uses, self.spelled = self.sizes[kept], self.uses[kept] // 2, self.spelled[kept]
 
     def learn(self, words: list[str]) -> None:
-        """Encode words that begin with a space, and keep where their tokens end."""
+        """Encode words, and keep where their tokens end."""
         first = self.a.encode_batch(words, add_special_tokens=False)
-        second = self.b.encode([w[1:] for w in words], return_type="offset_mapping", num_threads=1)
-        a = self._ends(words, [e.ids for e in first], [e.offsets for e in first], self.bytes_a, 0)
-        b = self._ends(words, [e["ids"] for e in second], [e["offsets"] for e in second], self.bytes_b, 1)
-        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        second = self.b.encode(words, return_type="offset_mapping", num_threads=1)
+        a = self._ends(words, [e.ids for e in first], [e.offsets for e in first], self.bytes_a)
+        b = self._ends(words, [e["ids"] for e in second], [e["offsets"] for e in second], self.bytes_b)
         self.tokens_a, self.tokens_b = self.tokens_a.followed_by(a[0]), self.tokens_b.followed_by(b[0])
         self.sizes = np.append(self.sizes, [len(w.encode()) for w in words])
         self.spelled = np.append(self.spelled, a[1] & b[1])
 
     @staticmethod
-    def _ends(words: list[str], ids: list, spans: list, decoded: pa.Array, shift: int) -> tuple[Tokens, np.ndarray]:
-        """The words' tokens, and whether their decoded bytes spell each word.
-
-        ``shift``: characters before the text that the tokenizer was given.
-        """
+    def _ends(words: list[str], ids: list, spans: list, decoded: pa.Array) -> tuple[Tokens, np.ndarray]:
+        """The words' tokens, and whether their decoded bytes spell each word."""
         counts = np.array([len(x) for x in ids])
         flat = np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())
         tokens = decoded.take(pa.array(flat))
@@ -131,7 +152,7 @@ class Aligner:
         local = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64, 2 * len(flat)).reshape(-1, 2)
         last = np.zeros(len(flat), bool)
         last[np.cumsum(counts) - 1] = True
-        ends = token_ends(local + shift + np.repeat(begins[:-1], counts)[:, None], lengths, last, places)
+        ends = token_ends(local + np.repeat(begins[:-1], counts)[:, None], lengths, last, places)
         data, cuts = tokens.buffers()[2].to_pybytes(), np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
         spelled = [data[x:y] == w.encode() for w, x, y in zip(words, cuts, cuts[1:])]
         return Tokens(flat, ends - np.repeat(places[begins[:-1]], counts), counts), np.array(spelled)
@@ -141,11 +162,13 @@ class Aligner:
         words = [(WORDS.findall(" " + t) if self.by_word else [" " + t]) if t else [] for t in texts]
         if len(self.place) > KEPT_WORDS:
             self.forget()
-        new = list({w for text in words for w in text}.difference(self.place))
-        for i in range(0, len(new), LEARNT_AT_ONCE):
-            self.learn(new[i : i + LEARNT_AT_ONCE])
         counts = np.array([len(w) for w in words])
+        known = len(self.place)
         word = np.fromiter(map(self.place.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
+        new = list(islice(reversed(self.place), len(self.place) - known))[::-1]
+        for i in range(0, len(new), LEARNT_AT_ONCE):
+            self.learn(new[i : i + LEARNT_AT_ONCE])
+        self.uses = np.bincount(word, minlength=len(self.place)) + np.append(self.uses, np.zeros(len(new), np.int64))
         text = np.repeat(np.arange(len(texts)), counts)
         right = np.bincount(text[~self.spelled[word]], minlength=len(texts)) == 0
         word, text = word[right[text]], text[right[text]]

@@ -8,8 +8,9 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from dealerflow.llm import token_alignment
 from dealerflow.llm.bpe import byte_symbols
-from dealerflow.llm.token_alignment import align_documents, with_pair_counts
+from dealerflow.llm.token_alignment import Aligner, align_documents, with_pair_counts
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="needs the tokenizer files")
@@ -71,3 +72,26 @@ def test_alignment_equals_brute_force(spark, usual_pairs):
 
 def test_no_documents(spark):
     assert with_pair_counts(align_documents(spark.createDataFrame([], "doc_id long, text string"), *FILES)).count() == 0
+
+
+def new_aligner():
+    with open(FILES[0], encoding="utf-8") as first, open(FILES[1], "rb") as second:
+        return Aligner(first.read(), second.read())
+
+
+def test_words_are_encoded_once_whatever_punctuation_follows():
+    aligner = new_aligner()
+    aligner.align(["a fox, a fox. a fox!\nfox; fox\n"])
+    assert [w for w in aligner.place if w.startswith(" fox")] == [" fox"]
+
+
+def test_words_give_the_tokens_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_alignment, "KEPT_WORDS", 40)  # so that words are forgotten and learnt again
+    parts = [" ", "\n", "\r", "\t", "\xa0", "'s", "'", "the", "é", "e\u0301", ".", ");", "_", "42", "²", "я", "漢", "😀", "का", "…", "=\u0338"]
+    texts = ["x".join(("", a + b + c, "")) for a in parts for b in parts for c in parts]
+    by_word, whole = new_aligner(), new_aligner()
+    assert by_word.by_word
+    whole.by_word = False
+    for i in range(0, len(texts), 500):
+        some = texts[i : i + 500]
+        assert by_word.align(some).groups(by_word.written) == whole.align(some).groups(whole.written)
